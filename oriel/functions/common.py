@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-# Upper bound on rows for dictionary tables that jobs broadcast.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Largest estimated size of a table that jobs broadcast.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after counting it below ``max_rows``.
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (from file sizes and column widths); no job is run."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-    Larger inputs are returned unchanged, so the planner falls back to a
+
+def checked_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only when its estimated size is below ``max_bytes``.
+
+    The estimate is the statistic Spark's own broadcast threshold uses; a
+    larger input is returned unchanged, so the planner falls back to a
     shuffled join instead of shipping an unbounded table to every executor.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oriel.functions.common import checked_broadcast, unit_hash
+from oriel.functions.common import unit_hash
 from oriel.functions.images import PLANE, SIDE, TENSOR_SIZE, photo_gray, photo_tensor
 
 # Hash-prefix buckets used to number rows in a seeded order without a global window.
@@ -86,7 +86,7 @@ def seeded_positions(df: DataFrame, key: str, seed: int, buckets: int = ORDER_BU
     sizes = tagged.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_b", (F.sum("_n").over(Window.orderBy("_b")) - F.col("_n")).alias("_off"))
     within = Window.partitionBy("_b").orderBy("_h", key)
-    numbered = tagged.join(checked_broadcast(offsets, buckets), "_b")
+    numbered = tagged.join(F.broadcast(offsets), "_b")  # at most ``buckets`` rows
     return numbered.withColumn("position", F.col("_off") + F.row_number().over(within) - 1).drop("_h", "_b", "_off")
 
 

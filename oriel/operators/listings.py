@@ -114,13 +114,6 @@ def _head(tokens: Column, following: Column, n: int) -> Column:
     return F.slice(F.concat(tokens, F.coalesce(following, F.array().cast("array<string>"))), 1, n)
 
 
-def _grams_of_length(stream: Column, n: int) -> Column:
-    """(n, gram) structs for every start position inside the line's own tokens."""
-    starts = F.filter(F.sequence(F.lit(1), F.size("tokens")), lambda i: i + (n - 1) <= F.size(stream))
-    return F.transform(starts, lambda i: F.struct(F.lit(n).alias("n"),
-                                                  F.array_join(F.slice(stream, i, F.lit(n)), " ").alias("gram")))
-
-
 def byte_ngrams(byte_lines: DataFrame, ns: tuple[int, ...] = (2, 3)) -> DataFrame:
     """(sample_id, n, gram, count) over each sample's byte stream in line order.
 
@@ -148,8 +141,14 @@ def byte_ngrams(byte_lines: DataFrame, ns: tuple[int, ...] = (2, 3)) -> DataFram
     full = (lined.join(next_heads, ["sample_id", "block"])
             .select("sample_id", "tokens",
                     F.slice(F.concat("after", "next_head"), 1, look).alias("after")))
-    stream = F.concat("tokens", "after")
-    grams = [_grams_of_length(stream, n) for n in ns]
-    exploded = full.select("sample_id", F.explode(F.concat(*grams)).alias("g"))
+    # One row per token that starts inside its own line; the following
+    # tokens come from the line's stream by index, all in generated code.
+    starts = full.select("sample_id", F.concat("tokens", "after").alias("stream"),
+                         F.posexplode("tokens").alias("i", "tok"))
+    grams = [F.when(F.col("i") + n <= F.size("stream"),
+                    F.struct(F.lit(n).alias("n"),
+                             F.concat_ws(" ", *[F.col("stream")[F.col("i") + k] for k in range(n)]).alias("gram")))
+             for n in ns]
+    exploded = starts.select("sample_id", F.explode(F.array(*grams)).alias("g")).where(F.col("g").isNotNull())
     return (exploded.groupBy("sample_id", "g.n", "g.gram").agg(F.count(F.lit(1)).alias("count"))
             .select("sample_id", F.col("n").cast("int").alias("n"), "gram", "count"))

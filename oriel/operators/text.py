@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oriel.functions.common import checked_broadcast, pair_one_to_one
-from oriel.functions.text import ALL_DIGITS, target_labels, tokens
+from oriel.functions.text import ALL_DIGITS, raw_tokens, target_labels
 
 TOPICS = ("CCAT", "ECAT", "GCAT", "MCAT")
 
@@ -24,7 +24,8 @@ def term_occurrences(docs: DataFrame, stop_words: DataFrame, id_col: str = "doc_
 
     ``carry`` columns of ``docs`` ride along with each token.
     """
-    occ = docs.select(id_col, *carry, F.explode(tokens(F.col("text"))).alias("term"))
+    pieces = docs.select(id_col, *carry, F.explode(raw_tokens(F.col("text"))).alias("piece"))
+    occ = pieces.where(F.col("piece") != "").select(id_col, *carry, F.lower("piece").alias("term"))
     occ = occ.where(~F.col("term").rlike(ALL_DIGITS))
     return occ.join(checked_broadcast(stop_word_set(stop_words)), "term", "left_anti")
 

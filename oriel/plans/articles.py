@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from oriel.operators import bayes
 from oriel.operators.text import (TOPICS, article_labels, conflate_terms, paired_articles,
                                   stop_word_set, suffix_stems, term_counts)
+from oriel.session import reuse, spread
 from oriel.sources.tables import Tables
 
 FOLDS = 4
@@ -29,14 +30,14 @@ class ArticleModel:
 
 
 def _split_terms(t: Tables, split: str) -> DataFrame:
-    docs = t.articles.where(F.col("split") == split).select("doc_id", "text")
+    docs = spread(t.articles.where(F.col("split") == split).select("doc_id", "text"))
     return term_counts(docs, t.stop_words)
 
 
 def build_model(spark: SparkSession, data_dir: str) -> ArticleModel:
     """Train the topic model on split 'train'; also return the test documents' terms."""
     t = Tables(spark, data_dir)
-    train_terms = _split_terms(t, "train").withColumn(bayes.MODEL, F.lit(0))
+    train_terms = reuse(_split_terms(t, "train").withColumn(bayes.MODEL, F.lit(0)))
     test_terms = _split_terms(t, "test").withColumn(bayes.MODEL, F.lit(0))
     labels = article_labels(t.articles, t.article_codes, "train").withColumn(bayes.MODEL, F.lit(0))
     model = bayes.train(train_terms, labels, classes=TOPICS, require_tokens=True)
@@ -57,7 +58,7 @@ def load_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def article_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per article (both splits) and distinct kept term, its number of occurrences."""
     t = Tables(spark, data_dir)
-    return term_counts(t.articles.select("doc_id", "text"), t.stop_words)
+    return term_counts(spread(t.articles.select("doc_id", "text")), t.stop_words)
 
 
 def article_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def cross_validate_article_bayes(spark: SparkSession, data_dir: str, folds: int
     t = Tables(spark, data_dir)
     fold = F.pmod(F.col("doc_id"), F.lit(folds)).cast("int")
     others = F.filter(F.array(*[F.lit(k) for k in range(folds)]), lambda k: k != fold)
-    terms = _split_terms(t, "train")
+    terms = reuse(_split_terms(t, "train"))
     labels = article_labels(t.articles, t.article_codes, "train")
     fit_terms = terms.withColumn(bayes.MODEL, F.explode(others))
     fit_labels = labels.withColumn(bayes.MODEL, F.explode(others))
@@ -193,7 +194,7 @@ def stem_article_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     vocab = _split_terms(t, "train").select("term").distinct()
     stems = suffix_stems(vocab)
-    counts = term_counts(t.articles.select("doc_id", "text"), t.stop_words)
+    counts = term_counts(spread(t.articles.select("doc_id", "text")), t.stop_words)
     return conflate_terms(counts, stems)
 
 

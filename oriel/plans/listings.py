@@ -16,6 +16,7 @@ from oriel.operators.listings import (FEATURE_WIDTH, byte_ngrams, dense_vector_a
                                       index_dictionary, line_features, manifest_lines, sparse_features)
 from oriel.operators.models import (accuracy_table, features_vector, fit_forest, hash_fold, holdout_part,
                                     predict)
+from oriel.session import reuse
 from oriel.sources.tables import Tables
 
 # Forest settings of the listing classifier.
@@ -162,7 +163,7 @@ def byte_gram_vocabulary(spark: SparkSession, data_dir: str, k: int = 1000) -> D
 def classify_samples_byte_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Family of each test sample by add-one multinomial Bayes on byte 2-grams."""
     t = Tables(spark, data_dir)
-    grams = _manifest_grams(t, ns=(2,)).select(F.col("sample_id").alias("doc_id"), F.col("gram").alias("term"),
+    grams = reuse(_manifest_grams(t, ns=(2,))).select(F.col("sample_id").alias("doc_id"), F.col("gram").alias("term"),
                                                F.col("count").alias("n"), F.lit(0).alias(bayes.MODEL))
     samples = t.malware_samples
     train_ids = samples.where(F.col("split") == "train").select(F.col("sample_id").alias("doc_id"))

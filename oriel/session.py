@@ -20,6 +20,9 @@ JOB_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Let coalesced shuffle partitions stay small, so CPU-heavy per-row stages
+    # (tokenising, gram generation, pixel work) keep one task per core.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
@@ -66,3 +69,29 @@ def new_work_path(spark: SparkSession, name: str) -> str:
 def default_partitions(spark: SparkSession) -> int:
     """Partition count for explicit repartitions: the session's shuffle width."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(df):
+    """Round-robin a DataFrame over the cluster's cores when its scan yields fewer partitions.
+
+    Small tables stored as one Parquet row group arrive as a single partition;
+    large inputs already have many splits and pass through untouched, so no
+    shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def reuse(df):
+    """Persist a table that several branches of one plan read.
+
+    Consumers that prune a shared aggregate differently defeat exchange
+    reuse, so without this the inputs would be re-read and re-processed per
+    branch. Blocks spill to disk and are recomputed from lineage if an
+    executor is lost.
+    """
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
