@@ -14,6 +14,8 @@ from oriel.functions.images import edge_map
 from oriel.operators.images import (align_to_manifest, channel_means as reduce_channels, grayscale,
                                     invalid_photos, is_valid, mean_image, seeded_positions, subtract_channel_means,
                                     subtract_mean_image, tensors)
+from oriel.operators import cnn
+from oriel.session import new_work_path
 from oriel.sources.tables import Tables
 
 SPLIT_SEED = 31
@@ -106,6 +108,41 @@ def align_photo_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return align_to_manifest(t.photo_manifest, candidates)
 
 
+def _fit_and_validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    centred = normalize_training_photos(spark, data_dir)
+    parts = holdout_split_photos(spark, data_dir)
+    both = centred.join(parts, "image_id")
+    return both.where(F.col("part") == "fit"), both.where(F.col("part") == "validation")
+
+
+def train_photo_network(spark: SparkSession, data_dir: str, snapshot_path: str | None = None,
+                        schedule: cnn.Schedule = cnn.Schedule()) -> DataFrame:
+    """Train the network on the fitting photos; per validation interval: iteration,
+    training loss, validation loss and accuracy. Weight snapshots go to ``snapshot_path``."""
+    fit, validation = _fit_and_validation(spark, data_dir)
+    path = snapshot_path or new_work_path(spark, "photo_network_snapshots")
+    return cnn.train(spark, fit, validation, path, schedule=schedule)
+
+
+def classify_photos(spark: SparkSession, data_dir: str, snapshot_path: str | None = None,
+                    schedule: cnn.Schedule = cnn.Schedule()) -> DataFrame:
+    """Class probabilities of the test photos in manifest order, from the snapshot of best
+    validation accuracy (earliest on ties)."""
+    path = snapshot_path or new_work_path(spark, "photo_network_snapshots")
+    history = train_photo_network(spark, data_dir, path, schedule).persist()
+    params = cnn.load_snapshot(spark, path, cnn.best_iteration(history))
+    scored = cnn.predict(spark, normalize_photos(spark, data_dir), params)
+    aligned = align_photo_manifest(spark, data_dir)
+    return aligned.join(scored, "image_id").select("line_no", "image_id", "label", "probabilities")
+
+
+def run_classify_photos(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The full job: train with snapshots, then write 'image_id label' lines in manifest order."""
+    from oriel.sources.sinks import write_prediction_lines
+    preds = classify_photos(spark, data_dir, f"{out_dir}/snapshots")
+    write_prediction_lines(preds, ["line_no"], ["image_id", "label"], f"{out_dir}/predictions")
+
+
 ALIGN_PHOTO_MANIFEST_SQL = """
 WITH firsts AS (
   SELECT left(image_id, 5) AS k, min(image_id) AS image_id FROM photos WHERE split = 'test' GROUP BY 1
