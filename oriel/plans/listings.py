@@ -293,3 +293,7 @@ SELECT sample_id, label::INT AS label FROM (
   SELECT sample_id, label, row_number() OVER (PARTITION BY sample_id ORDER BY round(score, 9) DESC, label) AS r
   FROM scores) WHERE r = 1
 """
+LISTING_QUARANTINE_SQL = """
+SELECT sample_id, split, label FROM malware_samples
+WHERE sample_id NOT IN (SELECT DISTINCT sample_id FROM asm_lines)
+"""

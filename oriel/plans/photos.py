@@ -149,3 +149,7 @@ WITH firsts AS (
 )
 SELECT m.line_no, m.line, f.image_id FROM photo_manifest m JOIN firsts f ON f.k = left(rtrim(m.line), 5)
 """
+PHOTO_QUARANTINE_SQL = """
+SELECT image_id, split, height, width, channels, octet_length(pixels)::INT AS n_bytes
+FROM photos WHERE octet_length(pixels) <> height * width * channels
+"""

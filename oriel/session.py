@@ -48,9 +48,10 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: st
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test run, a fresh folder is
-    created and registered as the checkpoint folder, with a warning: on a
-    cluster this setting must point at shared storage.
+    When the session names none and runs in local mode, as in a test run, a
+    fresh folder is created and registered as the checkpoint folder, with a
+    warning. A cluster session without the setting is refused: a folder on
+    one machine would not be seen by executors elsewhere, nor survive them.
     """
     sc = spark.sparkContext
     configured = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -58,6 +59,8 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder: iterative and streaming jobs write there")
     local = tempfile.mkdtemp(prefix="oriel-checkpoints-")
     log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     sc.setCheckpointDir(local)
