@@ -35,7 +35,9 @@ def number_lines(lines: DataFrame, per_file: bool = True) -> DataFrame:
     split: rows are counted per input split, the split counts (one row per
     split) are prefix-summed, and each row adds its position within its
     split, taken from ``monotonically_increasing_id``. Both scans plan the
-    same splits, so the positions agree. Number before any filter.
+    same splits, so the positions agree. Number before any filter. The
+    split table has one short row per input split (about one per 128 MB of
+    text), so numbering across files orders it in a single window.
     """
     tagged = lines.select(F.col(_FILE).alias("file"), F.col(_BLOCK).alias("block"),
                           F.monotonically_increasing_id().alias("_mid"), "value")
@@ -120,9 +122,6 @@ def read_libsvm(spark: SparkSession, path: str, width: int) -> DataFrame:
     return spark.read.format("libsvm").option("numFeatures", width).load(path)
 
 
-_PHOTO_SCHEMA = "image_id string, height int, width int, channels int, pixels binary"
-
-
 def read_images(spark: SparkSession, path: str) -> DataFrame:
     """(image_id, height, width, channels, pixels) of every image file in a folder.
 
@@ -188,7 +187,8 @@ def read_frames(spark: SparkSession, path: str, dataset: str, stop: int | None =
     """(dataset, t, height, width, pixels) of a folder of TIFF frames, t in file-name order.
 
     Frames are numbered from the file listing alone (content is not read for
-    that), and ``stop`` keeps only the first frames before any file is decoded.
+    that; one short row per frame file), and ``stop`` keeps only the first
+    frames before any file is decoded.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.tif*").load(path)
     names = files.select("path")
