@@ -175,6 +175,41 @@ def classify_samples_byte_bayes(spark: SparkSession, data_dir: str) -> DataFrame
     return preds.select(F.col("doc_id").alias("sample_id"), F.col("label").cast("int").alias("label"))
 
 
+def _labelled_folds(t: Tables, folds: int) -> DataFrame:
+    """(doc_id, label, fold) of labelled training samples, fold from a seeded hash of the id."""
+    return (t.malware_samples.where((F.col("split") == "train") & F.col("label").isNotNull())
+            .select(F.col("sample_id").alias("doc_id"), "label",
+                    hash_fold(F.col("sample_id"), SPLIT_SEED, folds).alias("fold")))
+
+
+def cross_validate_byte_bayes(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
+    """Per fold, accuracy of the byte 2-gram Bayes model trained on the other folds.
+
+    Folds come from a seeded hash of sample_id. All folds train and score in
+    one plan: each labelled sample's gram counts are copied to the models of
+    the folds it does not belong to, and the model key keeps the folds apart
+    in every join and aggregation. A sample without a dump gets no score.
+    """
+    t = Tables(spark, data_dir)
+    labelled = _labelled_folds(t, folds)
+    grams = reuse(_manifest_grams(t, ns=(2,)).select(
+        F.col("sample_id").alias("doc_id"), F.col("gram").alias("term"), F.col("count").alias("n")))
+    grams = grams.join(labelled.select("doc_id", "fold"), "doc_id")
+    others = F.filter(F.array(*[F.lit(k) for k in range(folds)]), lambda k: k != F.col("fold"))
+    fit_terms = grams.select(F.explode(others).alias(bayes.MODEL), "doc_id", "term", "n")
+    fit_labels = labelled.select(F.explode(others).alias(bayes.MODEL), "doc_id", "label")
+    model = bayes.train(fit_terms, fit_labels)
+    held = grams.select(F.col("fold").alias(bayes.MODEL), "doc_id", "term")
+    preds = bayes.best_class(bayes.score(held, model), "laplace_score")
+    truth = labelled.select(F.col("fold").alias(bayes.MODEL), "doc_id", F.col("label").alias("truth"))
+    acc = (preds.join(truth, [bayes.MODEL, "doc_id"])
+           .groupBy(bayes.MODEL).agg(F.count(F.lit(1)).alias("n"),
+                                     F.avg((F.col("label") == F.col("truth")).cast("double")).alias("accuracy")))
+    all_folds = spark.range(folds).select(F.col("id").cast("int").alias(bayes.MODEL))
+    return all_folds.join(acc, bayes.MODEL, "left").select(
+        F.col(bayes.MODEL).alias("fold"), F.coalesce("n", F.lit(0)).cast("long").alias("n"), "accuracy")
+
+
 def _gram_vectors(t: Tables, k: int) -> DataFrame:
     vocab = _gram_vocabulary(t, k).select("gram", F.col("rank").alias("idx"))
     counts = _manifest_grams(t).join(F.broadcast(vocab), "gram")  # k rows: bounded by the parameter

@@ -115,3 +115,28 @@ def test_forests_reach_the_quality_bars(spark, sf01):
     preds = P.classify_listings(spark, sf01)
     assert preds.count() == preds.select("sample_id").distinct().count()
     assert {r.label for r in preds.collect()} <= set(range(1, 10))
+
+
+def test_byte_bayes_folds_match_separate_fits(spark, sf001):
+    """The one-plan cross-validation equals fitting and scoring each fold on its own."""
+    from oriel.operators import bayes
+    from oriel.sources.tables import Tables
+    t = Tables(spark, sf001)
+    cv = {r.fold: r for r in P.cross_validate_byte_bayes(spark, sf001).collect()}
+    assert sorted(cv) == [0, 1, 2, 3]
+    labelled = P._labelled_folds(t, 4)
+    grams = (P._manifest_grams(t, ns=(2,))
+             .select(F.col("sample_id").alias("doc_id"), F.col("gram").alias("term"), F.col("count").alias("n"))
+             .join(labelled.select("doc_id", "fold"), "doc_id"))
+    for k in range(4):
+        fit = grams.where(F.col("fold") != k).withColumn(bayes.MODEL, F.lit(0))
+        labels = labelled.where(F.col("fold") != k).select(F.lit(0).alias(bayes.MODEL), "doc_id", "label")
+        model = bayes.train(fit, labels)
+        held = grams.where(F.col("fold") == k).withColumn(bayes.MODEL, F.lit(0))
+        preds = bayes.best_class(bayes.score(held, model), "laplace_score")
+        rows = preds.join(labelled.select("doc_id", F.col("label").alias("truth")), "doc_id").collect()
+        assert cv[k].n == len(rows)
+        assert cv[k].accuracy == pytest.approx(sum(r.label == r.truth for r in rows) / len(rows))
+    overall = sum(r.accuracy * r.n for r in cv.values()) / sum(r.n for r in cv.values())
+    majority = Counter(r.label for r in labelled.collect()).most_common(1)[0][1] / labelled.count()
+    assert overall > majority
