@@ -126,6 +126,21 @@ def classify_articles_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classify(spark, data_dir, "tfidf_score")
 
 
+def run_classify_articles(spark: SparkSession, data_dir: str, out_dir: str, weighting: str = "laplace") -> None:
+    """The full job: classify the test articles and write one 'doc_id label' line per
+    classified article, in doc_id order (``weighting`` is 'laplace' or 'tfidf')."""
+    from oriel.sources.sinks import write_prediction_lines
+    preds = classify_articles_laplace(spark, data_dir) if weighting == "laplace" else \
+        classify_articles_tfidf(spark, data_dir)
+    write_prediction_lines(preds, ["doc_id"], ["doc_id", "label"], out_dir)
+
+
+def run_load_labelled_articles(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write the paired corpus as a Parquet table; fails if articles and codes do not pair."""
+    from oriel.sources.sinks import write_table
+    write_table(load_labelled_articles(spark, data_dir), out_dir)
+
+
 def _accuracy(predictions: DataFrame, truth: DataFrame, keys: list[str]) -> DataFrame:
     """n_scored: documents with a prediction and a target label; n_correct: prediction among labels."""
     truth_sets = truth.groupBy(*keys, "doc_id").agg(F.collect_set("label").alias("labels"))

@@ -85,6 +85,25 @@ def classify_listings(spark: SparkSession, data_dir: str, model_path: str | None
     return predict(model, test).select("sample_id", F.col("prediction").alias("label"))
 
 
+def run_build_listing_features(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The full job: quarantine manifest samples without a listing (their ids, as CSV) and
+    write training and test features as LibSVM text of width 600 with one-based indexes."""
+    from oriel.sources.sinks import write_csv, write_libsvm
+    write_csv(listing_quarantine(spark, data_dir).select("sample_id"), f"{out_dir}/quarantine")
+    feats = build_listing_features(spark, data_dir).persist()
+    for split in ("train", "test"):
+        write_libsvm(feats.where(F.col("split") == split), f"{out_dir}/{split}")
+    feats.unpersist()
+
+
+def run_classify_listings(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The full job: fit and keep the forest, then write one 'sample_id label' line per
+    test sample, ordered by sample_id."""
+    from oriel.sources.sinks import write_prediction_lines
+    preds = classify_listings(spark, data_dir, model_path=f"{out_dir}/model")
+    write_prediction_lines(preds, ["sample_id"], ["sample_id", "label"], f"{out_dir}/predictions")
+
+
 def listing_forest_holdout(spark: SparkSession, data_dir: str, holdout: float = 0.1) -> DataFrame:
     """Accuracy of the listing forest trained on 90% of labelled samples, scored on the rest."""
     vecs = _listing_vectors(spark, data_dir).where((F.col("split") == "train") & (F.col("label") > 0))

@@ -36,6 +36,13 @@ def photo_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return invalid_photos(Tables(spark, data_dir).photos)
 
 
+def run_build_photo_training_set(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The full job: write the quarantined photos and the training set as Parquet tables."""
+    from oriel.sources.sinks import write_table
+    write_table(photo_quarantine(spark, data_dir), f"{out_dir}/quarantine")
+    write_table(build_photo_training_set(spark, data_dir), f"{out_dir}/training_set")
+
+
 def mean_photo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-position mean of the training tensors."""
     return mean_image(build_photo_training_set(spark, data_dir))

@@ -149,3 +149,15 @@ def test_stemming_conflates_inflections(spark, tmp_path):
         "stop_words": [("the",)]})
     rows = {(r.doc_id, r.term): r.n for r in A.stem_article_terms(spark, folder).collect()}
     assert rows == {(0, "market"): 3, (1, "market"): 1, (1, "rose"): 1}
+
+
+def test_prediction_lines_and_corpus_table(spark, tiny, tmp_path):
+    out = str(tmp_path / "preds")
+    A.run_classify_articles(spark, tiny, out)
+    lines = [r.value for r in spark.read.text(out).collect()]
+    want = [f"{r.doc_id} {r.label}" for r in A.classify_articles_laplace(spark, tiny).orderBy("doc_id").collect()]
+    assert lines == want and lines
+    corpus = str(tmp_path / "corpus")
+    A.run_load_labelled_articles(spark, tiny, corpus)
+    back = sorted(tuple(r) for r in spark.read.parquet(corpus).collect())
+    assert back == sorted(tuple(r) for r in A.load_labelled_articles(spark, tiny).collect())

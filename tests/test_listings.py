@@ -140,3 +140,13 @@ def test_byte_bayes_folds_match_separate_fits(spark, sf001):
     overall = sum(r.accuracy * r.n for r in cv.values()) / sum(r.n for r in cv.values())
     majority = Counter(r.label for r in labelled.collect()).most_common(1)[0][1] / labelled.count()
     assert overall > majority
+
+
+def test_feature_job_writes_quarantine_and_libsvm(spark, tiny, tmp_path):
+    out = str(tmp_path / "job")
+    P.run_build_listing_features(spark, tiny, out)
+    quarantined = [r.sample_id for r in spark.read.option("header", True).csv(f"{out}/quarantine").collect()]
+    assert quarantined == ["s3"]
+    train = [r.value for r in spark.read.text(f"{out}/train").collect()]
+    test = [r.value for r in spark.read.text(f"{out}/test").collect()]
+    assert train == ["3 2:2 3:1 4:2 5:1 200:2 201:4"] and test == ["0"]
