@@ -294,3 +294,13 @@ SELECT count(*)::BIGINT AS n_scored, count(*) FILTER (WHERE correct)::BIGINT AS
 LOAD_STOP_WORDS_SQL = "SELECT DISTINCT term FROM stop_words WHERE term IS NOT NULL"
 LOAD_LABELLED_ARTICLES_SQL = (
     "SELECT a.doc_id, a.split, a.text, c.codes FROM articles a JOIN article_codes c USING (doc_id)")
+STEM_ARTICLE_TERMS_SQL = _TEXT_CTES + """
+, all_vocab AS (SELECT DISTINCT term FROM doc_terms WHERE split = 'train'),
+cands AS (SELECT term, regexp_replace(term, '(ings|ing|es|ed|s)$', '') AS stem FROM all_vocab),
+stems AS (
+  SELECT term, stem FROM cands
+  WHERE stem <> term AND length(stem) >= 3 AND stem IN (SELECT term FROM all_vocab)
+)
+SELECT d.doc_id, coalesce(s.stem, d.term) AS term, sum(d.n)::BIGINT AS n
+FROM doc_terms d LEFT JOIN stems s USING (term) GROUP BY ALL
+"""

@@ -104,6 +104,7 @@ def test_class_without_tokens_fails(spark, tmp_path):
 
 @pytest.mark.parametrize("name,sql", [
     ("article_terms", A.ARTICLE_TERMS_SQL),
+    ("stem_article_terms", A.STEM_ARTICLE_TERMS_SQL),
     ("article_vocabulary", A.ARTICLE_VOCABULARY_SQL),
     ("article_target_labels", A.ARTICLE_TARGET_LABELS_SQL),
     ("class_term_stats", A.CLASS_TERM_STATS_SQL),
