@@ -72,6 +72,18 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def materialise(df, name: str):
+    """Write ``df`` once under the shared folder and return a reader of the files.
+
+    Several consumers of the result then neither repeat its work nor depend on
+    the executors that did it.
+    """
+    spark = df.sparkSession
+    path = new_work_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def default_partitions(spark: SparkSession) -> int:
     """Partition count for explicit repartitions: the session's shuffle width."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
