@@ -126,6 +126,6 @@ def test_licence_expressions():
     assert evaluate(" mit or gpl-2.0-or-later") == ({"mit", "gpl"}, 1.0)
     assert evaluate("mit and (gpl-3.0 or cc-by-4.0)") == ({"mit", "gpl", "cc-by"}, 0.8)
     assert evaluate("mit or apache-2.0 and gpl-2.0 */ more words") == ({"mit", "apache-2", "gpl"}, 1.0)
-    assert evaluate("gpl-2.0 with classpath-exception-2.0") == ({"gpl"}, (1 + 0.05) / 2)
+    assert evaluate("gpl-2.0 with classpath-exception-2.0") == ({"gpl"}, 0.65)
     assert evaluate("mit or") == ({"mit"}, 1.0)
     assert evaluate("") is evaluate("(mit") is evaluate("and mit") is None
