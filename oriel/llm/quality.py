@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from oriel.llm import crf
-from oriel.llm.texts import slices
+from oriel.llm.texts import slices, window_hashes
 
 FOLDS = 5
 SAMPLE_DOCS = 3000
@@ -79,14 +79,7 @@ def keep_good(docs: DataFrame, model: crf.LineModel) -> DataFrame:
 
 def _repeated_window_words(words: list[bytes]) -> int:
     """Words covered by windows of ``WINDOW_WORDS`` words that occur twice or more."""
-    count = len(words) - WINDOW_WORDS + 1
-    if count < 2:
-        return 0
-    marks = np.fromiter(map(hash, words), np.int64, len(words)).astype(np.uint64)
-    windows = np.zeros(count, np.uint64)
-    for i in range(WINDOW_WORDS):
-        windows = (windows ^ marks[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
-        windows ^= windows >> np.uint64(29)
+    windows = window_hashes(np.fromiter(map(hash, words), np.int64, len(words)).astype(np.uint64), WINDOW_WORDS)
     order = np.argsort(windows)
     same = windows[order[1:]] == windows[order[:-1]]
     if not same.any():

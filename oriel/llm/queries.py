@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from oriel.llm.exact_dedup import exact_duplicates
 from oriel.llm.licenses import scan_licenses
 from oriel.llm.mixing import mix_sources
+from oriel.llm.near_lines import repeated_lines
+from oriel.llm.passages import repeated_passages
 from oriel.llm.pieces import encode_documents
 from oriel.llm.quality import GOOD_SCORE, apply_quality_rules, fit_line_model, held_out, score_quality
 from oriel.llm.simhash import near_duplicates
@@ -57,6 +59,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
 
+def passage_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that repeat an earlier document."""
+    return repeated_passages(read_corpus(spark, data_dir))
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint and group of near copies of every document."""
     return near_duplicates(read_corpus(spark, data_dir))
@@ -67,6 +74,11 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_corpus(spark, data_dir))
 
 
+def line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that repeat an earlier line with at most one character changed."""
+    return repeated_lines(read_corpus(spark, data_dir))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts of every document and whether it stays."""
     docs = read_corpus(spark, data_dir)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +41,13 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tu
             held += len(t)
         if start < len(texts):
             yield batch.slice(start), texts[start:]
+
+
+def window_hashes(marks: np.ndarray, width: int) -> np.ndarray:
+    """One 64-bit hash for every run of ``width`` word hashes; none when there are fewer."""
+    count = max(0, len(marks) - width + 1)
+    out = np.zeros(count, np.uint64)
+    for i in range(width):
+        out = (out ^ marks[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(29)
+    return out
