@@ -81,7 +81,7 @@ def chains(places: list[int], others: list[int]) -> list[tuple[list[int], list[i
 
     ``places`` ascend strictly. A chain gains ``SEED_WORDS`` for a match and
     loses ``GAP_COST`` for every word between two; gaps over ``MAX_GAP`` words
-    end it, and a single match makes none.
+    end it.
     """
     rank = {y: i for i, y in enumerate(sorted(set(others)))}
     tree, score, before = _Best(len(rank)), [], []
@@ -99,7 +99,7 @@ def chains(places: list[int], others: list[int]) -> list[tuple[list[int], list[i
             used[i] = True
             chain.append(i)
             i = before[i]
-        if len(chain) > 1:
+        if chain:
             chain.reverse()
             found.append(([places[i] for i in chain], [others[i] for i in chain]))
     return found
@@ -168,7 +168,7 @@ def _chain_rows(batches):
     for batch in batches:
         for doc, source, x, y in zip(*(c.to_pylist() for c in batch.columns)):
             if (doc, source) != key:
-                out += ready(key, places, others) if len(places) > 1 else []
+                out += ready(key, places, others) if places else []
                 key, places, others = (doc, source), [], []
             if not places or places[-1] != x:
                 places.append(x)
@@ -176,7 +176,7 @@ def _chain_rows(batches):
         if out:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), schema.types)], schema=schema)
             out = []
-    out = ready(key, places, others) if len(places) > 1 else []
+    out = ready(key, places, others) if places else []
     if out:
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), schema.types)], schema=schema)
 
@@ -223,9 +223,11 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
                  pa.array(np.concatenate([p for _, p in found]))], ["seed", "doc_id", "pos"])
 
     planted = texts.mapInArrow(seed_rows, "seed long, doc_id long, pos int")
-    firsts = planted.groupBy("seed").agg(
-        F.min(F.struct("doc_id", "pos")).alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
-    ties = planted.join(firsts.select("seed", "first"), "seed").where("doc_id > first.doc_id").select(
+    # Written once, so that the join can split the seeds of a passage that very many documents hold.
+    firsts = materialise(planted.groupBy("seed").agg(
+        F.min(F.struct("doc_id", "pos")).alias("first"), F.max("doc_id").alias("last")).where(
+        "first.doc_id < last").select("seed", "first"), "first-seeds")
+    ties = planted.join(firsts, "seed").where("doc_id > first.doc_id").select(
         "doc_id", F.col("first.doc_id").alias("source_id"), "pos", F.col("first.pos").alias("source_pos"))
     chained = materialise(
         ties.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "pos", "source_pos").mapInArrow(_chain_rows, CHAIN)

@@ -56,7 +56,8 @@ def test_seeds_cover_every_window_and_move_with_the_text():
 
 
 def test_chains_follow_text_order():
-    assert chains([0, 10, 20, 30, 500], [100, 110, 5, 130, 600]) == [([0, 10, 30], [100, 110, 130])]
+    assert chains([0, 10, 20, 30, 500], [100, 110, 5, 130, 600]) == [
+        ([0, 10, 30], [100, 110, 130]), ([20], [5]), ([500], [600])]
 
 
 def test_empty_table(no_docs):
