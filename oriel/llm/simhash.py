@@ -109,8 +109,9 @@ def near_duplicates(
     members = values.join(parts, F.col("fingerprint") == F.col("node")).select("fingerprint", "component", "first_id")
     lowest = members.groupBy("component").agg(F.min("first_id").alias("lowest_id"))
     moved = members.join(lowest, "component").select(F.col("fingerprint"), "lowest_id")
-    names = values.join(moved, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("lowest_id", "first_id").alias("component_id"))
+    # Written once, so that the join can split a fingerprint that very many documents share.
+    names = materialise(values.join(moved, "fingerprint", "left").select(
+        "fingerprint", F.coalesce("lowest_id", "first_id").alias("component_id")), "fingerprint-groups")
     return marks.join(names, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
