@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from oriel.llm.texts import slices
 
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 TOKEN_SCHEMA = "doc_id long, n_tokens int, part int, part_offset long, tokens array<int>"
 
 # Ids repeat from a vocabulary, so the lists use a dictionary; the sorted
@@ -34,8 +35,9 @@ LAYOUT = {
 class WordEncoder:
     """Encodes whole texts by their words, each of which the tokenizer sees once.
 
-    Holds for tokenizers that split at white space before they merge and keep
-    nothing of it, so that a text's ids are those of its words in turn.
+    Holds for tokenizers that lower all letters, split at white space before they
+    merge and keep nothing of it, so that a text's ids are those of its words in
+    turn.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -48,17 +50,24 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Ids of every text with the end id, without other special tokens."""
-        words = [t.split() for t in texts]
+        # The tokenizer lowers letters itself; special tokens are the one thing it matches as written.
+        words = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(self._ids) > CACHED_WORDS:
             self._ids.clear()
         new = list(set().union(*words).difference(self._ids))
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
-            coded = self._tokenizer.encode_batch([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
+            coded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
             self._ids.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, coded))
         return [np.frombuffer(b"".join(map(self._ids.__getitem__, w)) + self._end, "<u4") for w in words]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str, end_id: int) -> WordEncoder:
+    """The worker's encoder, whose known words serve all tasks that the worker runs."""
+    return WordEncoder(tokenizer_file, end_id)
+
+
 def write_tokens(
     docs: DataFrame, path: str, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text",
 ) -> None:
@@ -71,7 +80,7 @@ def write_tokens(
     """
 
     def run(batches):
-        encoder, part, offset = WordEncoder(tokenizer_file, end_id), TaskContext.get().partitionId(), 0
+        encoder, part, offset = _encoder(tokenizer_file, end_id), TaskContext.get().partitionId(), 0
         for rows, texts in slices(batches):
             ids = encoder.encode(texts)
             sizes = np.array([len(i) for i in ids], np.int64)
