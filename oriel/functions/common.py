@@ -44,8 +44,8 @@ def fail_unless(ok: Column, message: str, value: Column) -> Column:
 def pair_one_to_one(left: DataFrame, right: DataFrame, key: str, what: str) -> DataFrame:
     """Full outer join on ``key`` that fails when either side lacks a row.
 
-    Every column of the result is guarded, so any use of the pairing
-    evaluates the check.
+    The check is a filter, so any use of the pairing evaluates it, counts
+    included.
     """
     lhs = left.withColumn("_left_present", F.lit(True))
     rhs = right.withColumn("_right_present", F.lit(True))
@@ -53,7 +53,7 @@ def pair_one_to_one(left: DataFrame, right: DataFrame, key: str, what: str) -> D
     ok = F.col("_left_present").isNotNull() & F.col("_right_present").isNotNull()
     message = f"{what}: inputs do not pair one to one on {key}"
     cols = [c for c in joined.columns if c not in ("_left_present", "_right_present")]
-    return joined.select(*[fail_unless(ok, message, F.col(c)).alias(c) for c in cols])
+    return joined.where(fail_unless(ok, message, F.lit(True))).select(*cols)
 
 
 def neg_inf() -> Column:

@@ -2,8 +2,8 @@
 
 Each block's factorisation is independent and bounded by the block size, so
 it runs as a grouped Arrow function per block. Regions are long-form pixel
-tables; overlap detection is a pixel join and merging is label propagation
-with joins, so neither step gathers regions in one place.
+tables; overlap detection is a pixel join and merging follows the links between
+regions with joins, so neither step gathers regions in one place.
 """
 
 from __future__ import annotations
@@ -12,16 +12,16 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from oriel.session import shared_dir
+from oriel.operators.components import connected_components
+from oriel.session import materialise
 
 NMF_ITERATIONS = 50
 PERCENTILE = 99.0
 MERGE_OVERLAP = 0.1
-MAX_MERGE_ROUNDS = 64
 
 COMPONENT_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()), T.StructField("block_y", T.IntegerType()),
@@ -140,36 +140,27 @@ def region_overlaps(regions: DataFrame) -> DataFrame:
                     (F.col("shared") / F.least("size_a", "size_b")).alias("overlap")))
 
 
-def merge_labels(spark: SparkSession, regions: DataFrame, overlaps: DataFrame,
-                 threshold: float = MERGE_OVERLAP, max_rounds: int = MAX_MERGE_ROUNDS) -> DataFrame:
+def merge_labels(regions: DataFrame, overlaps: DataFrame, threshold: float = MERGE_OVERLAP) -> DataFrame:
     """(dataset, region_id, merged_id): connected groups of regions linked by overlap > threshold.
 
-    Each round every region takes the smallest label among itself and its
-    linked neighbours; the labels are checkpointed to the shared folder each
-    round, cutting lineage so a lost executor recomputes only the last round.
-    The loop stops at a fixed point and fails if ``max_rounds`` is reached.
+    A group takes its lowest region id; long chains of regions need few passes.
     """
-    shared_dir(spark)
-    edges = overlaps.where(F.col("overlap") > threshold).select("dataset", "region_a", "region_b")
-    both = edges.select("dataset", F.col("region_a").alias("src"), F.col("region_b").alias("dst")).union(
-        edges.select("dataset", F.col("region_b").alias("src"), F.col("region_a").alias("dst"))).checkpoint()
-    labels = regions.select("dataset", "region_id").distinct().withColumn("label", F.col("region_id")).checkpoint()
-    for _ in range(max_rounds):
-        offered = (both.join(labels.select("dataset", F.col("region_id").alias("src"), "label"), ["dataset", "src"])
-                   .groupBy("dataset", F.col("dst").alias("region_id")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, ["dataset", "region_id"], "left")
-                   .select("dataset", "region_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_moved"))).checkpoint()
-        moved = updated.where("_moved").limit(1).count()
-        labels = updated.drop("_moved")
-        if moved == 0:
-            return labels.withColumnRenamed("label", "merged_id")
-    raise RuntimeError(f"region merging did not converge in {max_rounds} rounds")
-
-
-def merged_regions(spark: SparkSession, regions: DataFrame, threshold: float = MERGE_OVERLAP) -> DataFrame:
-    """(dataset, region_id, y, x) of merged regions: the union of each group's pixels."""
-    labels = merge_labels(spark, regions, region_overlaps(regions), threshold)
+    links = overlaps.where(F.col("overlap") > threshold).select(
+        F.struct("dataset", F.col("region_a").alias("region_id")).alias("a"),
+        F.struct("dataset", F.col("region_b").alias("region_id")).alias("b"))
+    groups = connected_components(links, "a", "b").select(
+        "node.dataset", "node.region_id", F.col("component.region_id").alias("merged_id"))
+    return (regions.select("dataset", "region_id").distinct().join(groups, ["dataset", "region_id"], "left")
+            .select("dataset", "region_id", F.coalesce("merged_id", "region_id").alias("merged_id")))
+
+
+def merged_regions(regions: DataFrame, threshold: float = MERGE_OVERLAP) -> DataFrame:
+    """(dataset, region_id, y, x) of merged regions: the union of each group's pixels.
+
+    The regions are written once, so that no later step repeats the factorisation.
+    """
+    regions = materialise(regions, "regions")
+    labels = merge_labels(regions, region_overlaps(regions), threshold)
     return (regions.join(labels, ["dataset", "region_id"])
             .select("dataset", F.col("merged_id").alias("region_id"), "y", "x").distinct())
 

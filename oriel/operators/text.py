@@ -77,10 +77,12 @@ def suffix_stems(vocab: DataFrame, suffixes: Sequence[str] = ("ings", "ing", "ed
 
     A term maps to its shorter form only when that form is itself in the
     vocabulary and keeps at least three characters, so unrelated words are
-    not merged. The longest matching suffix wins.
+    not merged. Of several suffixes that leave a known form, the longest wins:
+    "houses" becomes "house", as "hous" is no word.
     """
-    pattern = "(" + "|".join(sorted(suffixes, key=len, reverse=True)) + ")$"
-    cands = vocab.select("term", F.regexp_replace("term", pattern, "").alias("stem"))
-    cands = cands.where((F.col("stem") != F.col("term")) & (F.length("stem") >= 3))
+    endings = F.explode(F.array(*[F.lit(s) for s in suffixes])).alias("suffix")
+    cands = vocab.select("term", endings).where(F.endswith("term", "suffix")).select(
+        "term", F.expr("left(term, length(term) - length(suffix))").alias("stem")).where(F.length("stem") >= 3)
     known = vocab.select(F.col("term").alias("stem"))
-    return cands.join(known, "stem", "left_semi")
+    return cands.join(known, "stem", "left_semi").groupBy("term").agg(
+        F.min_by("stem", F.length("stem")).alias("stem"))

@@ -34,13 +34,16 @@ def _split_terms(t: Tables, split: str) -> DataFrame:
     return term_counts(docs, t.stop_words)
 
 
-def build_model(spark: SparkSession, data_dir: str) -> ArticleModel:
-    """Train the topic model on split 'train'; also return the test documents' terms."""
+def build_model(spark: SparkSession, data_dir: str, require_tokens: bool = False) -> ArticleModel:
+    """Train the topic model on split 'train'; also return the test documents' terms.
+
+    ``require_tokens`` fails the job when a topic has no training tokens.
+    """
     t = Tables(spark, data_dir)
     train_terms = reuse(_split_terms(t, "train").withColumn(bayes.MODEL, F.lit(0)))
     test_terms = _split_terms(t, "test").withColumn(bayes.MODEL, F.lit(0))
     labels = article_labels(t.articles, t.article_codes, "train").withColumn(bayes.MODEL, F.lit(0))
-    model = bayes.train(train_terms, labels, classes=TOPICS, require_tokens=True)
+    model = bayes.train(train_terms, labels, classes=TOPICS, require_tokens=require_tokens)
     return ArticleModel(model, train_terms, test_terms)
 
 
@@ -111,14 +114,17 @@ def article_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return bayes.score(m.test_terms, m.model).select("doc_id", "label", "laplace_score", "tfidf_score")
 
 
-def _classify(spark: SparkSession, data_dir: str, score_col: str) -> DataFrame:
-    m = build_model(spark, data_dir)
+def _classify(spark: SparkSession, data_dir: str, score_col: str, require_tokens: bool = False) -> DataFrame:
+    m = build_model(spark, data_dir, require_tokens)
     return bayes.best_class(bayes.score(m.test_terms, m.model), score_col).select("doc_id", "label")
 
 
 def classify_articles_laplace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Most likely topic of each test article, add-one smoothed weights."""
-    return _classify(spark, data_dir, "laplace_score")
+    """Most likely topic of each test article, add-one smoothed weights.
+
+    Fails when a topic has no training tokens.
+    """
+    return _classify(spark, data_dir, "laplace_score", require_tokens=True)
 
 
 def classify_articles_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,7 +183,7 @@ def cross_validate_article_bayes(spark: SparkSession, data_dir: str, folds: int
     labels = article_labels(t.articles, t.article_codes, "train")
     fit_terms = terms.withColumn(bayes.MODEL, F.explode(others))
     fit_labels = labels.withColumn(bayes.MODEL, F.explode(others))
-    model = bayes.train(fit_terms, fit_labels, classes=TOPICS, require_tokens=True)
+    model = bayes.train(fit_terms, fit_labels, classes=TOPICS)
     held_terms = terms.withColumn(bayes.MODEL, fold)
     preds = bayes.best_class(bayes.score(held_terms, model), "laplace_score")
     truth = labels.withColumn(bayes.MODEL, fold)
@@ -296,10 +302,13 @@ LOAD_LABELLED_ARTICLES_SQL = (
     "SELECT a.doc_id, a.split, a.text, c.codes FROM articles a JOIN article_codes c USING (doc_id)")
 STEM_ARTICLE_TERMS_SQL = _TEXT_CTES + """
 , all_vocab AS (SELECT DISTINCT term FROM doc_terms WHERE split = 'train'),
-cands AS (SELECT term, regexp_replace(term, '(ings|ing|es|ed|s)$', '') AS stem FROM all_vocab),
+cands AS (
+  SELECT term, left(term, length(term) - length(suffix)) AS stem
+  FROM all_vocab, (VALUES ('ings'), ('ing'), ('es'), ('ed'), ('s')) AS endings(suffix) WHERE ends_with(term, suffix)
+),
 stems AS (
-  SELECT term, stem FROM cands
-  WHERE stem <> term AND length(stem) >= 3 AND stem IN (SELECT term FROM all_vocab)
+  SELECT term, min_by(stem, length(stem)) AS stem FROM cands
+  WHERE length(stem) >= 3 AND stem IN (SELECT term FROM all_vocab) GROUP BY term
 )
 SELECT d.doc_id, coalesce(s.stem, d.term) AS term, sum(d.n)::BIGINT AS n
 FROM doc_terms d LEFT JOIN stems s USING (term) GROUP BY ALL

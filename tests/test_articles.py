@@ -93,6 +93,8 @@ def test_unpaired_inputs_fail(spark, tmp_path):
         "articles": TRAIN, "article_codes": CODES[:4], "stop_words": [("the",)]})
     with pytest.raises(Exception, match="pair one to one"):
         A.load_labelled_articles(spark, folder).collect()
+    with pytest.raises(Exception, match="pair one to one"):
+        A.load_labelled_articles(spark, folder).count()
 
 
 def test_class_without_tokens_fails(spark, tmp_path):
@@ -100,6 +102,12 @@ def test_class_without_tokens_fails(spark, tmp_path):
         "articles": TRAIN[:2] + TEST, "article_codes": CODES[:2] + CODES[5:], "stop_words": [("the",)]})
     with pytest.raises(Exception, match="no training tokens"):
         A.classify_articles_laplace(spark, folder).collect()
+    totals = {r.label: r.n_tokens for r in A.class_token_totals(spark, folder).collect()}
+    assert len(totals) == 4 and 0 in totals.values()
+    assert A.article_term_weights(spark, folder).count() == 4 * A.article_vocabulary(spark, folder).count()
+    assert A.cross_validate_article_bayes(spark, folder).count() == 4
+    A.article_class_scores(spark, folder).collect()
+    A.classify_articles_tfidf(spark, folder).collect()
 
 
 @pytest.mark.parametrize("name,sql", [
@@ -146,10 +154,10 @@ def test_approximate_vocabulary_size(spark, sf001):
 
 def test_stemming_conflates_inflections(spark, tmp_path):
     folder = write_tables(spark, tmp_path, {
-        "articles": [(0, "train", "market markets marketing"), (1, "test", "markets rose")],
+        "articles": [(0, "train", "market markets marketing house"), (1, "test", "markets rose"), (2, "train", "houses")],
         "stop_words": [("the",)]})
     rows = {(r.doc_id, r.term): r.n for r in A.stem_article_terms(spark, folder).collect()}
-    assert rows == {(0, "market"): 3, (1, "market"): 1, (1, "rose"): 1}
+    assert rows == {(0, "market"): 3, (0, "house"): 1, (1, "market"): 1, (1, "rose"): 1, (2, "house"): 1}
 
 
 def test_prediction_lines_and_corpus_table(spark, tiny, tmp_path):

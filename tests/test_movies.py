@@ -81,13 +81,21 @@ def test_validation_matches_sql(spark, sf001):
     assert_matches_sql(M.validate_movie_frames(spark, sf001), sf001, M.VALIDATE_MOVIE_FRAMES_SQL)
 
 
+def test_a_long_chain_of_regions_is_one_region(spark):
+    rows = [("m", f"r{i * 7919 % 300:03}", 0, x) for i in range(300) for x in range(4 * i, 4 * i + 6)]
+    rows += [("n", "r001", 0, 1), ("n", "r002", 5, 5)]
+    regions = spark.createDataFrame(rows, "dataset string, region_id string, y int, x int")
+    got = {tuple(r) for r in merged_regions(regions).groupBy("dataset", "region_id").count().collect()}
+    assert got == {("m", "r000", 1202), ("n", "r001", 1), ("n", "r002", 1)}
+
+
 def test_overlaps_and_transitive_merge(spark):
     spans = {"r1": range(0, 4), "r2": range(3, 7), "r3": range(6, 10), "r4": range(20, 22)}
     rows = [("m", rid, 0, x) for rid, xs in spans.items() for x in xs]
     regions = spark.createDataFrame(rows, "dataset string, region_id string, y int, x int")
     pairs = {(r.region_a, r.region_b): r.overlap for r in region_overlaps(regions).collect()}
     assert pairs == {("r1", "r2"): 0.25, ("r2", "r3"): 0.25}
-    merged = merged_regions(spark, regions).groupBy("region_id").count().collect()
+    merged = merged_regions(regions).groupBy("region_id").count().collect()
     assert sorted(r["count"] for r in merged) == [2, 10]
 
 
@@ -104,7 +112,7 @@ def test_planted_cells_come_out_one_region_each(spark):
     tiles = tile_frames(frames_df(spark, movie), chunk=10, padding=5)
     comps = factorise_blocks(tiles, k=4)
     regions = components_to_regions(comps, percentile=97.0, min_size=4)
-    merged = merged_regions(spark, regions).collect()
+    merged = merged_regions(regions).collect()
     groups = {}
     for r in merged:
         groups.setdefault(r.region_id, set()).add((r.y, r.x))
