@@ -88,9 +88,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
         "likely-lines")
 
     def run(batches):
-        schema = None
         for rows in batches:
-            schema = schema or rows.schema.field(0).type
             for i, line in enumerate(rows.column(1).to_pylist()):
                 keys, kinds = line_variants(line)
                 for k in range(0, len(keys), VARIANT_ROWS):

@@ -48,7 +48,9 @@ class PieceTable:
         plain = [i for i in range(size) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.first_byte = next(i for i in range(size) if model.is_byte(i))
         self.unknown = size  # stands for a character without a piece until it is written as bytes
-        self.surface = [names[i].replace(SPACE, " ").encode() if i in set_ else b"" for set_ in [set(plain)] for i in range(size)]
+        self.surface = [b""] * size
+        for i in plain:
+            self.surface[i] = names[i].replace(SPACE, " ").encode()
         for b in range(256):
             self.surface[self.first_byte + b] = bytes([b])
         self.runs = {len(names[i]): i for i in plain if set(names[i]) == {SPACE}}
