@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from oriel.llm.texts import slices
 
 CACHED_WORDS = 500_000
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 TOKEN_SCHEMA = "doc_id long, n_tokens int, part int, part_offset long, tokens array<int>"
 
 # Ids repeat from a vocabulary, so the lists use a dictionary; the sorted
@@ -35,9 +36,9 @@ LAYOUT = {
 class WordEncoder:
     """Encodes whole texts by their words, each of which the tokenizer sees once.
 
-    Holds for tokenizers that lower all letters, split at white space before they
-    merge and keep nothing of it, so that a text's ids are those of its words in
-    turn.
+    Holds for tokenizers that lower all letters, split at white space and between
+    letters or digits and the marks after them before they merge, and keep nothing
+    of white space, so that a text's ids are those of its words in turn.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -54,12 +55,22 @@ class WordEncoder:
         words = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(self._ids) > CACHED_WORDS:
             self._ids.clear()
-        new = list(set().union(*words).difference(self._ids))
+        self._learn(set().union(*words).difference(self._ids))
+        return [np.frombuffer(b"".join(map(self._ids.__getitem__, w)) + self._end, "<u4") for w in words]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words; those that differ only in the marks at their end share the rest."""
+        marked = {}
+        for word in words:
+            core = word.rstrip(MARKS)
+            if len(core) < len(word) and core[-1:].isalnum() and b"<|" not in word:
+                marked[word] = core, word[len(core):]
+        new = list((words - marked.keys()).union(*marked.values()).difference(self._ids))
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
             coded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)
             self._ids.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(part, coded))
-        return [np.frombuffer(b"".join(map(self._ids.__getitem__, w)) + self._end, "<u4") for w in words]
+        self._ids.update((word, self._ids[core] + self._ids[end]) for word, (core, end) in marked.items())
 
 
 @lru_cache(maxsize=1)
