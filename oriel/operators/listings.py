@@ -17,6 +17,8 @@ from oriel.functions.common import checked_broadcast
 OPCODE_BASE = 1
 SEGMENT_BASE = 200
 FEATURE_WIDTH = 600
+# Kind of the row that marks a sample as having a listing.
+PRESENT = "listing"
 # Lines per window partition when walking a hex dump in order.
 DUMP_BLOCK_LINES = 8192
 
@@ -58,17 +60,26 @@ def manifest_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def line_features(asm_lines: DataFrame, manifest: DataFrame, dictionary: DataFrame) -> DataFrame:
     """(sample_id, line_no, kind, token, idx): one row per dictionary feature a line holds,
-    with repeated (sample, line) deliveries collapsed."""
+    with repeated (sample, line) deliveries collapsed.
+
+    Every sample with a line also has one row of kind ``PRESENT`` with index 0,
+    so that samples without any feature are seen in the same pass.
+    """
     lines = manifest_lines(asm_lines, manifest)
     cand = lines.select(
         "sample_id", "line_no",
-        F.explode(F.array_union(
+        F.explode(F.concat(
             F.transform(line_opcode_tokens(F.col("line")),
                         lambda t: F.struct(F.lit("opcode").alias("kind"), t.alias("token"))),
-            F.array(F.struct(F.lit("segment").alias("kind"), line_segment(F.col("line")).alias("token")))
+            F.array(F.struct(F.lit("segment").alias("kind"), line_segment(F.col("line")).alias("token")),
+                    F.struct(F.lit(PRESENT).alias("kind"), F.lit("").alias("token")))
         )).alias("f"))
-    cand = cand.select("sample_id", "line_no", "f.kind", "f.token")
-    hits = cand.join(checked_broadcast(dictionary), ["kind", "token"])
+    # One line number for all such rows of a sample: they collapse before the shuffle.
+    cand = cand.select("sample_id", F.when(F.col("f.kind") != PRESENT, F.col("line_no")).alias("line_no"),
+                       "f.kind", "f.token")
+    present = dictionary.sparkSession.range(1).select(
+        F.lit(PRESENT).alias("kind"), F.lit("").alias("token"), F.lit(0).alias("idx"))
+    hits = cand.join(checked_broadcast(dictionary.unionByName(present)), ["kind", "token"])
     return hits.dropDuplicates(["sample_id", "line_no", "kind", "token"])
 
 
@@ -77,23 +88,34 @@ def feature_counts(features: DataFrame) -> DataFrame:
     return features.groupBy("sample_id", "kind", "token", "idx").agg(F.count(F.lit(1)).alias("n"))
 
 
-def sparse_features(counts: DataFrame, samples: DataFrame) -> DataFrame:
+def sparse_features(counts: DataFrame, samples: DataFrame, how: str = "left") -> DataFrame:
     """One row per sample of ``samples`` with its (idx, n) list sorted by idx, possibly empty.
 
-    A list holds at most one entry per dictionary feature, so each group is bounded.
+    Counts of index 0 only mark a sample as present; with ``how`` "inner", samples
+    without any count are left out. A list holds at most one entry per dictionary feature, so each group is bounded.
     """
     lists = counts.groupBy("sample_id").agg(
-        F.sort_array(F.collect_list(F.struct(F.col("idx").cast("int").alias("idx"),
-                                             F.col("n").cast("long").alias("n")))).alias("features"))
+        F.sort_array(F.collect_list(F.when(F.col("idx") > 0, F.struct(
+            F.col("idx").cast("int").alias("idx"), F.col("n").cast("long").alias("n"))))).alias("features"))
     empty = F.array().cast("array<struct<idx:int,n:bigint>>")
-    return samples.join(lists, "sample_id", "left").withColumn("features", F.coalesce("features", empty))
+    return samples.join(lists, "sample_id", how).withColumn("features", F.coalesce("features", empty))
 
 
 def dense_vector_array(features: Column, width: int) -> Column:
-    """Dense array<double> of ``width`` values from a one-based (idx, n) list."""
-    lookup = F.map_from_entries(features)
-    return F.transform(F.sequence(F.lit(1), F.lit(width)),
-                       lambda i: F.coalesce(F.element_at(lookup, i).cast("double"), F.lit(0.0)))
+    """Dense array<double> of ``width`` values from a one-based (idx, n) list sorted by idx.
+
+    Each entry is preceded by the zeros since the one before it, so the work is
+    linear in the width.
+    """
+    def index_at(i: Column) -> Column:
+        return F.coalesce(F.get(features, i)["idx"], F.lit(0))
+
+    def zeros(count: Column) -> Column:
+        return F.array_repeat(F.lit(0.0), count.cast("int"))
+
+    filled = F.transform(features, lambda f, i: F.concat(
+        zeros(f["idx"] - index_at(i - 1) - 1), F.array(f["n"].cast("double"))))
+    return F.slice(F.concat(F.flatten(filled), zeros(F.lit(width) - index_at(F.size(features) - 1))), 1, width)
 
 
 def libsvm_line(label: Column, features: Column) -> Column:
@@ -103,10 +125,12 @@ def libsvm_line(label: Column, features: Column) -> Column:
 
 
 def dump_tokens(byte_lines: DataFrame) -> DataFrame:
-    """(sample_id, line_no, tokens): the byte fields of each distinct dump line after the address."""
-    lines = byte_lines.dropDuplicates(["sample_id", "line_no"])
+    """(sample_id, block, line_no, tokens): the byte fields of each distinct dump line after the address."""
+    # Partitioned by block, which serves both this step and the walk along the lines.
+    lines = (byte_lines.withColumn("block", F.floor(F.col("line_no") / DUMP_BLOCK_LINES))
+             .repartition("sample_id", "block").dropDuplicates(["sample_id", "block", "line_no"]))
     fields = F.split(F.col("line"), " ")
-    return (lines.select("sample_id", "line_no", F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(1))).alias("tokens"))
+    return (lines.select("sample_id", "block", "line_no", F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(1))).alias("tokens"))
             .where(F.size("tokens") > 0))
 
 
@@ -124,7 +148,6 @@ def byte_ngrams(byte_lines: DataFrame, ns: tuple[int, ...] = (2, 3)) -> DataFram
     look = max(ns) - 1
     empty = F.array().cast("array<string>")
     toks = dump_tokens(byte_lines)
-    toks = toks.withColumn("block", F.floor(F.col("line_no") / DUMP_BLOCK_LINES))
     w = Window.partitionBy("sample_id", "block").orderBy("line_no")
     # Every kept line has a byte, so ``look`` following lines carry ``look`` bytes.
     following = F.concat(*[F.coalesce(F.lead("tokens", k).over(w), empty) for k in range(1, look + 1)])

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from oriel.operators import bayes
 from oriel.operators.listings import (FEATURE_WIDTH, byte_ngrams, dense_vector_array, feature_counts,
-                                      index_dictionary, line_features, manifest_lines, sparse_features)
+                                      index_dictionary, libsvm_line, line_features, manifest_lines,
+                                      sparse_features)
 from oriel.operators.models import (accuracy_table, features_vector, fit_forest, hash_fold, holdout_part,
                                     predict)
-from oriel.session import reuse
+from oriel.session import materialise, reuse
 from oriel.sources.tables import Tables
 
 # Forest settings of the listing classifier.
@@ -64,9 +65,16 @@ def listing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per manifest sample with a listing: split, label (0 for test) and sorted (idx, n) list."""
     t = Tables(spark, data_dir)
-    samples = samples_with_listing(t).select(
-        "sample_id", "split", F.coalesce("label", F.lit(0)).cast("int").alias("label"))
-    return sparse_features(_counts(t), samples).select("sample_id", "split", "label", "features")
+    known = (F.col("split") != "test") & F.col("label").isNotNull()
+    samples = t.malware_samples.select(
+        "sample_id", "split", F.when(known, F.col("label")).otherwise(0).cast("int").alias("label"))
+    return sparse_features(_counts(t), samples, "inner").select("sample_id", "split", "label", "features")
+
+
+def listing_libsvm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manifest sample with a listing, its label and (idx, n) list as a LibSVM line."""
+    return build_listing_features(spark, data_dir).select(
+        "sample_id", "split", libsvm_line(F.col("label"), F.col("features")).alias("line"))
 
 
 def _listing_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,11 +97,11 @@ def run_build_listing_features(spark: SparkSession, data_dir: str, out_dir: str)
     """The full job: quarantine manifest samples without a listing (their ids, as CSV) and
     write training and test features as LibSVM text of width 600 with one-based indexes."""
     from oriel.sources.sinks import write_csv, write_libsvm
-    write_csv(listing_quarantine(spark, data_dir).select("sample_id"), f"{out_dir}/quarantine")
-    feats = build_listing_features(spark, data_dir).persist()
+    feats = materialise(build_listing_features(spark, data_dir), "listing-features")
+    manifest = Tables(spark, data_dir).malware_samples.select("sample_id")
+    write_csv(manifest.join(feats.select("sample_id"), "sample_id", "left_anti"), f"{out_dir}/quarantine")
     for split in ("train", "test"):
-        write_libsvm(feats.where(F.col("split") == split), f"{out_dir}/{split}")
-    feats.unpersist()
+        write_libsvm(feats.where(F.col("split") == split).orderBy("sample_id"), f"{out_dir}/{split}")
 
 
 def run_classify_listings(spark: SparkSession, data_dir: str, out_dir: str) -> None:
@@ -163,9 +171,9 @@ def byte_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _manifest_grams(Tables(spark, data_dir)).select("sample_id", "n", "gram", "count")
 
 
-def _gram_vocabulary(t: Tables, k: int) -> DataFrame:
+def _gram_vocabulary(t: Tables, k: int, grams: DataFrame) -> DataFrame:
     train = t.malware_samples.where(F.col("split") == "train").select("sample_id")
-    grams = _manifest_grams(t).join(train, "sample_id", "left_semi")
+    grams = grams.join(train, "sample_id", "left_semi")
     totals = grams.groupBy("gram").agg(F.sum("count").alias("total"),
                                        F.count(F.lit(1)).alias("n_samples"))
     best = totals.orderBy(F.desc("total"), "gram").limit(k)
@@ -176,7 +184,8 @@ def _gram_vocabulary(t: Tables, k: int) -> DataFrame:
 
 def byte_gram_vocabulary(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
     """The k byte grams of largest total count over training samples, ranked."""
-    return _gram_vocabulary(Tables(spark, data_dir), k)
+    t = Tables(spark, data_dir)
+    return _gram_vocabulary(t, k, _manifest_grams(t))
 
 
 def classify_samples_byte_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,8 +239,9 @@ def cross_validate_byte_bayes(spark: SparkSession, data_dir: str, folds: int = F
 
 
 def _gram_vectors(t: Tables, k: int) -> DataFrame:
-    vocab = _gram_vocabulary(t, k).select("gram", F.col("rank").alias("idx"))
-    counts = _manifest_grams(t).join(F.broadcast(vocab), "gram")  # k rows: bounded by the parameter
+    grams = materialise(_manifest_grams(t), "byte-grams")
+    vocab = _gram_vocabulary(t, k, grams).select("gram", F.col("rank").alias("idx"))
+    counts = grams.join(F.broadcast(vocab), "gram")  # k rows: bounded by the parameter
     samples = t.malware_samples.join(t.byte_lines.select("sample_id").distinct(), "sample_id")
     feats = sparse_features(counts.select("sample_id", "idx", F.col("count").alias("n")),
                             samples.select("sample_id", "split", "label"))

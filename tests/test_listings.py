@@ -150,3 +150,17 @@ def test_feature_job_writes_quarantine_and_libsvm(spark, tiny, tmp_path):
     train = [r.value for r in spark.read.text(f"{out}/train").collect()]
     test = [r.value for r in spark.read.text(f"{out}/test").collect()]
     assert train == ["3 2:2 3:1 4:2 5:1 200:2 201:4"] and test == ["0"]
+
+
+def test_dense_vectors_fill_the_gaps(spark):
+    rows = [([(2, 5), (3, 1), (6, 2)],), ([],), ([(1, 4)],), ([(6, 1), (9, 3)],)]
+    df = spark.createDataFrame(rows, "features array<struct<idx:int,n:bigint>>")
+    got = [r[0] for r in df.select(L.dense_vector_array(F.col("features"), 6)).collect()]
+    assert got == [[0, 5, 1, 0, 0, 2], [0] * 6, [4, 0, 0, 0, 0, 0], [0, 0, 0, 0, 0, 1]]
+
+
+def test_libsvm_lines_and_one_pass_over_the_listings(spark, tiny):
+    lines = {r.sample_id: (r.split, r.line) for r in P.listing_libsvm_lines(spark, tiny).collect()}
+    assert lines == {"s1": ("train", "3 2:2 3:1 4:2 5:1 200:2 201:4"), "s2": ("test", "0")}
+    plan = P.build_listing_features(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in part and ",line#" in part for part in plan.splitlines()) == 1
