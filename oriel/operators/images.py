@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,9 +39,10 @@ def grayscale(photos: DataFrame) -> DataFrame:
 
 
 def mean_image(tensor_rows: DataFrame) -> DataFrame:
-    """(channel, y, x, mean) over all tensors; partial sums per task, 3,072 groups in all."""
-    cells = tensor_rows.select(F.posexplode("pixels").alias("pos", "v"))
-    means = cells.groupBy("pos").agg(F.avg(F.col("v").cast("double")).alias("mean"))
+    """(channel, y, x, mean) over all tensors, summed as whole vectors; no rows without a tensor."""
+    summed = tensor_rows.select(F.lit(0).alias("all"), array_to_vector("pixels").alias("v")).groupBy("all").agg(
+        Summarizer.mean(F.col("v")).alias("v"))
+    means = summed.select(F.posexplode(vector_to_array("v")).alias("pos", "mean"))
     return means.select((F.col("pos") / PLANE).cast("int").alias("channel"),
                         ((F.col("pos") % PLANE) / SIDE).cast("int").alias("y"),
                         (F.col("pos") % SIDE).cast("int").alias("x"), "mean")
@@ -53,10 +56,10 @@ def channel_means(mean: DataFrame) -> DataFrame:
 def subtract_channel_means(tensor_rows: DataFrame, means: DataFrame) -> DataFrame:
     """Each tensor value minus the mean of its channel.
 
-    The three means enter the plan as scalar subqueries, evaluated once.
+    The three means enter the plan as one scalar subquery, evaluated once.
     """
-    m = [means.where(F.col("channel") == c).select("mean").scalar() for c in range(3)]
-    with_means = tensor_rows.withColumn("_means", F.array(*m))
+    m = means.select(F.sort_array(F.collect_list(F.struct("channel", "mean")))["mean"]).scalar()
+    with_means = tensor_rows.withColumn("_means", m)
     return with_means.withColumn(
         "pixels", F.transform("pixels", lambda v, i: (v - F.col("_means")[(i / PLANE).cast("int")]).cast("float"))
     ).drop("_means")

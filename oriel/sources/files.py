@@ -127,16 +127,16 @@ def read_images(spark: SparkSession, path: str) -> DataFrame:
 
     Files are decoded by Spark's image source (BGR byte order, row stride of
     width x channels); the colour channels are reordered to RGB, alpha kept
-    last, so the rows match the photos table. Files that fail to decode are
-    dropped by the source.
+    last, so the rows match the photos table. A file that fails to decode comes
+    with sizes of -1 and no pixels, which the photo jobs put in quarantine.
     """
-    images = spark.read.format("image").option("dropInvalid", True).load(path)
+    images = spark.read.format("image").option("dropInvalid", False).load(path)
 
     @F.pandas_udf("binary")
     def to_rgb(data: pd.Series, channels: pd.Series) -> pd.Series:
         out = []
         for raw, c in zip(data, channels):
-            px = np.frombuffer(raw, dtype=np.uint8).reshape(-1, int(c))
+            px = np.frombuffer(raw, dtype=np.uint8).reshape(-1, max(int(c), 1))
             if c >= 3:
                 px = np.concatenate([px[:, 2::-1], px[:, 3:]], axis=1)
             out.append(px.tobytes())

@@ -107,8 +107,10 @@ def test_image_folder_in_rgb_order(spark, tmp_path):
     folder.mkdir()
     (folder / "00001.png").write_bytes(_png(img))
     (folder / "00002.png").write_bytes(b"not an image")  # a made-up broken file
-    rows = R.read_images(spark, str(folder)).collect()
-    assert [(r.image_id, r.height, r.width, r.channels) for r in rows] == [("00001.png", 4, 5, 3)]
+    rows = R.read_images(spark, str(folder)).orderBy("image_id").collect()
+    assert [(r.image_id, r.height, r.width, r.channels) for r in rows] == [
+        ("00001.png", 4, 5, 3), ("00002.png", -1, -1, -1)]
+    assert rows[1].pixels == b""
     assert bytes(rows[0].pixels) == img.tobytes()
 
 
