@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from oriel.functions.common import checked_broadcast
+
 KEEP_FRAMES = 10
 
 
@@ -20,6 +22,25 @@ def kept_frames(frames: DataFrame, keep: int = KEEP_FRAMES) -> DataFrame:
     return frames.join(chosen, ["dataset", "t"], "left_semi").dropDuplicates(["dataset", "t"])
 
 
+def cell_activity(frames: DataFrame, cells: DataFrame) -> DataFrame:
+    """(cell_id, dataset, t, n_pixels, activity): mean value of every cell's pixels in each frame of its movie.
+
+    Cells are (cell_id, dataset, coordinates) with [row, column] pairs from 0.
+    Pairs that repeat, are incomplete or have no value in the frame do not count.
+    """
+    frames = frames.dropDuplicates(["dataset", "t"])
+    pixels = cells.select("cell_id", "dataset", F.explode(F.array_distinct("coordinates")).alias("at")).select(
+        "cell_id", "dataset", F.get("at", F.lit(0)).alias("y"), F.get("at", F.lit(1)).alias("x"))
+    values = frames.select("dataset", "t", "height", "width", F.posexplode("pixels").alias("pos", "v")).where(
+        F.col("v").isNotNull() & (F.col("pos") < F.col("height") * F.col("width"))).select(
+        "dataset", "t", F.expr("pos div width").cast("int").alias("y"), (F.col("pos") % F.col("width")).alias("x"), "v")
+    means = values.join(checked_broadcast(pixels), ["dataset", "y", "x"]).groupBy("cell_id", "t").agg(
+        F.count(F.lit(1)).alias("n_pixels"), F.avg(F.col("v").cast("double")).alias("activity"))
+    return cells.select("cell_id", "dataset").join(frames.select("dataset", "t"), "dataset").join(
+        means, ["cell_id", "t"], "left").select(
+        "cell_id", "dataset", "t", F.coalesce("n_pixels", F.lit(0)).cast("long").alias("n_pixels"), "activity")
+
+
 def frame_delivery(frames: DataFrame) -> DataFrame:
     """Per dataset: rows, distinct frames, repeats, t range, gaps and whether every frame has one shape."""
     stats = frames.groupBy("dataset").agg(

@@ -37,6 +37,16 @@ def term_counts(docs: DataFrame, stop_words: DataFrame, id_col: str = "doc_id",
     return occ.groupBy(id_col, *carry, "term").agg(F.count(F.lit(1)).alias("n"))
 
 
+def replace_by_stems(doc_terms: DataFrame, stems: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Per document and stem, ``n`` = occurrences of all its forms.
+
+    ``stems`` holds (term, stem) rows, looked up once; a term without one stands for itself.
+    """
+    known = stems.groupBy("term").agg(F.min("stem").alias("stem"))
+    stemmed = doc_terms.join(checked_broadcast(known), "term", "left")
+    return stemmed.groupBy(id_col, F.coalesce("stem", "term").alias("term")).agg(F.sum("n").alias("n"))
+
+
 def vocabulary(doc_terms: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct terms, per model key when ``keys`` are given."""
     return doc_terms.select(*keys, "term").distinct()

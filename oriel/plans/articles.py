@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from oriel.operators import bayes
 from oriel.operators.text import (TOPICS, article_labels, conflate_terms, paired_articles,
-                                  stop_word_set, suffix_stems, term_counts)
+                                  replace_by_stems, stop_word_set, suffix_stems, term_counts)
 from oriel.session import reuse, spread
 from oriel.sources.tables import Tables
 
@@ -29,19 +29,21 @@ class ArticleModel:
     test_terms: DataFrame
 
 
-def _split_terms(t: Tables, split: str) -> DataFrame:
+def _split_terms(t: Tables, split: str, stemmed: bool = False) -> DataFrame:
     docs = spread(t.articles.where(F.col("split") == split).select("doc_id", "text"))
-    return term_counts(docs, t.stop_words)
+    terms = term_counts(docs, t.stop_words)
+    return replace_by_stems(terms, t.term_stems) if stemmed else terms
 
 
-def build_model(spark: SparkSession, data_dir: str, require_tokens: bool = False) -> ArticleModel:
+def build_model(spark: SparkSession, data_dir: str, require_tokens: bool = False, stemmed: bool = False) -> ArticleModel:
     """Train the topic model on split 'train'; also return the test documents' terms.
 
-    ``require_tokens`` fails the job when a topic has no training tokens.
+    ``require_tokens`` fails the job when a topic has no training tokens;
+    ``stemmed`` counts the forms of a word as one term.
     """
     t = Tables(spark, data_dir)
-    train_terms = reuse(_split_terms(t, "train").withColumn(bayes.MODEL, F.lit(0)))
-    test_terms = _split_terms(t, "test").withColumn(bayes.MODEL, F.lit(0))
+    train_terms = reuse(_split_terms(t, "train", stemmed).withColumn(bayes.MODEL, F.lit(0)))
+    test_terms = _split_terms(t, "test", stemmed).withColumn(bayes.MODEL, F.lit(0))
     labels = article_labels(t.articles, t.article_codes, "train").withColumn(bayes.MODEL, F.lit(0))
     model = bayes.train(train_terms, labels, classes=TOPICS, require_tokens=require_tokens)
     return ArticleModel(model, train_terms, test_terms)
@@ -132,6 +134,18 @@ def classify_articles_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return _classify(spark, data_dir, "tfidf_score")
 
 
+def classify_articles_stemmed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most likely topic of each test article and its add-one score, with word forms joined by stem.
+
+    Fails when a topic has no training tokens.
+    """
+    m = build_model(spark, data_dir, require_tokens=True, stemmed=True)
+    scores = bayes.score(m.test_terms, m.model)
+    best = bayes.best_class(scores, "laplace_score")
+    return best.join(scores.withColumnRenamed("laplace_score", "score"), [bayes.MODEL, "doc_id", "label"]).select(
+        "doc_id", "label", "score")
+
+
 def run_classify_articles(spark: SparkSession, data_dir: str, out_dir: str, weighting: str = "laplace") -> None:
     """The full job: classify the test articles and write one 'doc_id label' line per
     classified article, in doc_id order (``weighting`` is 'laplace' or 'tfidf')."""

@@ -33,6 +33,14 @@ _ACTIVITY_FIELDS = (
     ]
 )
 
+_FRAMES = T.StructType([
+    T.StructField("dataset", T.StringType()),
+    T.StructField("t", T.IntegerType()),
+    T.StructField("height", T.IntegerType()),
+    T.StructField("width", T.IntegerType()),
+    T.StructField("pixels", T.ArrayType(T.FloatType())),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "articles": T.StructType([
         T.StructField("doc_id", T.LongType()),
@@ -44,6 +52,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("codes", T.StringType()),
     ]),
     "stop_words": T.StructType([T.StructField("term", T.StringType())]),
+    "term_stems": T.StructType([
+        T.StructField("term", T.StringType()),
+        T.StructField("stem", T.StringType()),
+    ]),
     "asm_tokens": T.StructType([
         T.StructField("kind", T.StringType()),
         T.StructField("line_no", T.IntegerType()),
@@ -79,12 +91,12 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),
     ]),
-    "movie_frames": T.StructType([
+    "movie_frames": _FRAMES,
+    "training_movie_frames": _FRAMES,
+    "training_movie_cells": T.StructType([
+        T.StructField("cell_id", T.LongType()),
         T.StructField("dataset", T.StringType()),
-        T.StructField("t", T.IntegerType()),
-        T.StructField("height", T.IntegerType()),
-        T.StructField("width", T.IntegerType()),
-        T.StructField("pixels", T.ArrayType(T.FloatType())),
+        T.StructField("coordinates", T.ArrayType(T.ArrayType(T.IntegerType()))),
     ]),
 }
 

@@ -170,3 +170,16 @@ def test_prediction_lines_and_corpus_table(spark, tiny, tmp_path):
     A.run_load_labelled_articles(spark, tiny, corpus)
     back = sorted(tuple(r) for r in spark.read.parquet(corpus).collect())
     assert back == sorted(tuple(r) for r in A.load_labelled_articles(spark, tiny).collect())
+
+
+def test_forms_of_a_stem_count_as_one_term(spark, tmp_path):
+    stems = [("profits", "profit"), ("profits", "profit"), ("votes", "vote"), ("vote", "ballot")]
+    tables = {"articles": TRAIN + [(10, "test", "profits"), (11, "test", "profit profits"), (12, "test", "votes")],
+              "article_codes": [c for c in CODES if c[0] < 13], "stop_words": [("the",)], "term_stems": stems}
+    got = {r.doc_id: (r.label, r.score) for r in A.classify_articles_stemmed(
+        spark, write_tables(spark, tmp_path / "stems", tables)).collect()}
+    # "votes" becomes "vote", which is not stemmed again, while the training text's "vote" is "ballot".
+    assert set(got) == {10, 11} and got[10] == got[11] and got[10][0] == "CCAT"
+    plain = write_tables(spark, tmp_path / "plain", tables | {"term_stems": []})
+    assert _as_dict(A.classify_articles_stemmed(spark, plain), "doc_id", "label") == \
+        _as_dict(A.classify_articles_laplace(spark, plain), "doc_id", "label")

@@ -121,3 +121,12 @@ def test_planted_cells_come_out_one_region_each(spark):
     for cell in want:
         assert sum(cell <= g for g in groups.values()) == 1
         assert all(not (cell & g) or cell <= g for g in groups.values())
+
+
+def test_cell_activity_counts_each_valid_pixel_once(spark, tmp_path, sf001):
+    frames = [("m", 0, 2, 3, [1.0, 2.0, 3.0, 4.0, 5.0, None]), ("m", 1, 2, 3, [10.0] * 6), ("m", 1, 2, 3, [10.0] * 6)]
+    cells = [(1, "m", [[0, 1], [0, 1], [1, 0], [1, 2], [0, 3], [2, 0], [-1, 0], [1]]), (2, "m", []), (3, "other", [[0, 0]])]
+    folder = write_tables(spark, tmp_path, {"training_movie_frames": frames, "training_movie_cells": cells})
+    got = {(r.cell_id, r.t): (r.n_pixels, r.activity) for r in M.cell_activity_traces(spark, folder).collect()}
+    assert got == {(1, 0): (2, 3.0), (1, 1): (3, 10.0), (2, 0): (0, None), (2, 1): (0, None)}
+    assert_matches_sql(M.cell_activity_traces(spark, sf001), sf001, M.CELL_ACTIVITY_TRACES_SQL)
