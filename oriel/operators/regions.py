@@ -12,7 +12,7 @@ import zlib
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +22,8 @@ from oriel.session import materialise
 NMF_ITERATIONS = 50
 PERCENTILE = 99.0
 MERGE_OVERLAP = 0.1
+# Distance in pixels below which the centres of a region and a marked cell can match.
+MATCH_DISTANCE = 5.0
 
 COMPONENT_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()), T.StructField("block_y", T.IntegerType()),
@@ -165,6 +167,51 @@ def merged_regions(regions: DataFrame, threshold: float = MERGE_OVERLAP) -> Data
             .select("dataset", F.col("merged_id").alias("region_id"), "y", "x").distinct())
 
 
+def match_cells(regions: DataFrame, cells: DataFrame, distance: float = MATCH_DISTANCE) -> DataFrame:
+    """Per dataset: n_found regions, n_marked cells and n_matched pairs of both.
+
+    A region and a cell can match when their centres (means of distinct pixels) are less
+    than ``distance`` apart. The closest pairs match first, ties by id, each region and cell
+    once. Pairs are found by joining on grid squares of that side and matched per square
+    neighbourhood: a pair that is the closest of both its ends matches, and the rest
+    is decided again without the matched ones until no pair is left.
+    """
+    marked = cells.select("dataset", F.col("cell_id").cast("string").alias("cell"),
+                          F.explode(F.array_distinct("coordinates")).alias("at"))
+    cell_at = marked.groupBy("dataset", "cell").agg(
+        F.avg(F.get("at", F.lit(0))).alias("cy"), F.avg(F.get("at", F.lit(1))).alias("cx"))
+    region_at = regions.distinct().groupBy("dataset", F.col("region_id").alias("region")).agg(
+        F.avg("y").alias("y"), F.avg("x").alias("x"))
+    region_at = materialise(region_at, "region-centres")
+
+    def square(value, shift=0):
+        return F.floor(F.col(value) / distance) + shift
+
+    near = F.array(F.lit(-1), F.lit(0), F.lit(1))
+    around = cell_at.withColumn("dy", F.explode(near)).withColumn("dx", F.explode(near)).select(
+        "dataset", "cell", "cy", "cx", square("cy", F.col("dy")).alias("sy"), square("cx", F.col("dx")).alias("sx"))
+    apart = F.hypot(F.col("y") - F.col("cy"), F.col("x") - F.col("cx"))
+    pairs = region_at.withColumn("sy", square("y")).withColumn("sx", square("x")).join(
+        around, ["dataset", "sy", "sx"]).where(apart < distance).select(
+        "dataset", "region", "cell", F.struct(apart.alias("apart"), "region", "cell").alias("order"))
+    pairs = materialise(pairs, "cell-pairs")
+    matched = pairs.limit(0)
+    while not pairs.isEmpty():
+        by_region, by_cell = (Window.partitionBy("dataset", end) for end in ("region", "cell"))
+        ranked = pairs.withColumn("r", F.min("order").over(by_region)).withColumn("c", F.min("order").over(by_cell))
+        taken = materialise(ranked.where((F.col("order") == F.col("r")) & (F.col("order") == F.col("c"))).select(
+            *pairs.columns), "matched-cells")
+        matched = matched.unionByName(taken)
+        pairs = materialise(pairs.join(taken.select("dataset", "region"), ["dataset", "region"], "left_anti").join(
+            taken.select("dataset", "cell"), ["dataset", "cell"], "left_anti").select(*pairs.columns), "cell-pairs")
+
+    counts = region_at.select("dataset", F.lit("n_found").alias("what")).unionByName(
+        cells.select("dataset", F.lit("n_marked").alias("what"))).unionByName(
+        matched.select("dataset", F.lit("n_matched").alias("what")))
+    return counts.groupBy("dataset").agg(
+        *[F.count_if(F.col("what") == name).alias(name) for name in ("n_found", "n_marked", "n_matched")])
+
+
 def regions_document(regions: DataFrame) -> DataFrame:
     """One row per dataset: regions as [{coordinates: [[y, x], ...]}], sorted for stable output."""
     per_region = regions.groupBy("dataset", "region_id").agg(

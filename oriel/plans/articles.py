@@ -17,6 +17,7 @@ from oriel.operators import bayes
 from oriel.operators.text import (TOPICS, article_labels, conflate_terms, paired_articles,
                                   replace_by_stems, stop_word_set, suffix_stems, term_counts)
 from oriel.session import reuse, spread
+from oriel.sources.files import read_numbered_lines
 from oriel.sources.tables import Tables
 
 FOLDS = 4
@@ -49,6 +50,35 @@ def build_model(spark: SparkSession, data_dir: str, require_tokens: bool = False
     return ArticleModel(model, train_terms, test_terms)
 
 
+def classify_article_files(spark: SparkSession, train: str, codes: str, test: str, stop_words: str) -> DataFrame:
+    """Topic of each test line (line_no, label), trained on text files alone.
+
+    ``train`` and ``test`` hold one article per line, ``codes`` the topic codes of the
+    training line at the same place, ``stop_words`` one word per line. Each is a file or a
+    folder of parts in name order. Test lines without a known term give no row. Fails when
+    articles and codes differ in length or a topic has no training tokens.
+    """
+    def numbered(path: str, column: str) -> DataFrame:
+        return read_numbered_lines(spark, path).select(
+            F.col("line_no").alias("doc_id"), F.col("line").alias(column), F.lit(0).alias(bayes.MODEL))
+
+    stops = spark.read.text(stop_words).select(F.col("value").alias("term"))
+    articles = numbered(train, "text")
+    labels = article_labels(articles.withColumn("split", F.lit("train")), numbered(codes, "codes").drop(bayes.MODEL))
+    train_terms = reuse(term_counts(spread(articles), stops, carry=[bayes.MODEL]))
+    model = bayes.train(train_terms, labels.withColumn(bayes.MODEL, F.lit(0)), classes=TOPICS, require_tokens=True)
+    scores = bayes.score(term_counts(spread(numbered(test, "text")), stops, carry=[bayes.MODEL]), model)
+    return bayes.best_class(scores, "laplace_score").select(F.col("doc_id").alias("line_no"), "label")
+
+
+def run_classify_article_files(spark: SparkSession, train: str, codes: str, test: str, stop_words: str,
+                               out_dir: str) -> None:
+    """The full job on text files: one 'line_no label' line per classified test line, in line order."""
+    from oriel.sources.sinks import write_prediction_lines
+    preds = classify_article_files(spark, train, codes, test, stop_words)
+    write_prediction_lines(preds, ["line_no"], ["line_no", "label"], out_dir)
+
+
 def load_labelled_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles paired with their code line by doc_id; fails unless the pairing is one to one."""
     t = Tables(spark, data_dir)

@@ -17,7 +17,9 @@ from oriel.operators.listings import (FEATURE_WIDTH, byte_ngrams, dense_vector_a
                                       sparse_features)
 from oriel.operators.models import (accuracy_table, features_vector, fit_forest, hash_fold, holdout_part,
                                     predict)
+from oriel.functions.common import pair_one_to_one
 from oriel.session import materialise, reuse
+from oriel.sources.files import missing_listings, read_listings, read_numbered_lines
 from oriel.sources.tables import Tables
 
 # Forest settings of the listing classifier.
@@ -77,14 +79,21 @@ def listing_libsvm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "sample_id", "split", libsvm_line(F.col("label"), F.col("features")).alias("line"))
 
 
+def _vectors(features: DataFrame) -> DataFrame:
+    return features.withColumn("features", features_vector(dense_vector_array(F.col("features"), FEATURE_WIDTH)))
+
+
 def _listing_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = build_listing_features(spark, data_dir)
-    return feats.withColumn("features", features_vector(dense_vector_array(F.col("features"), FEATURE_WIDTH)))
+    return _vectors(build_listing_features(spark, data_dir))
 
 
 def classify_listings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Family of each test sample from a 250-tree forest on opcode and segment counts."""
-    vecs = _listing_vectors(spark, data_dir).persist()
+    return _classify_vectors(_listing_vectors(spark, data_dir), model_path)
+
+
+def _classify_vectors(vecs: DataFrame, model_path: str | None = None) -> DataFrame:
+    vecs = vecs.persist()
     train = vecs.where((F.col("split") == "train") & (F.col("label") > 0))
     model = fit_forest(train, **LISTING_FOREST)
     if model_path:
@@ -93,6 +102,43 @@ def classify_listings(spark: SparkSession, data_dir: str, model_path: str | None
     return predict(model, test).select("sample_id", F.col("prediction").alias("label"))
 
 
+def read_manifests(spark: SparkSession, train: str, labels: str, test: str) -> DataFrame:
+    """(sample_id, split, label, line_no) from a training manifest with its label file, aligned by
+    line, and a test manifest. Fails when manifest and label file differ in length."""
+    ids = read_numbered_lines(spark, train).select("line_no", F.col("line").alias("sample_id"))
+    families = read_numbered_lines(spark, labels).select("line_no", F.col("line").try_cast("int").alias("label"))
+    known = pair_one_to_one(ids, families, "line_no", "training manifest and labels").select(
+        "sample_id", F.lit("train").alias("split"), "label", "line_no")
+    return known.unionByName(read_numbered_lines(spark, test).select(
+        F.col("line").alias("sample_id"), F.lit("test").alias("split"), F.lit(None).cast("int").alias("label"), "line_no"))
+
+
+def classify_listing_files(spark: SparkSession, root: str, samples: DataFrame, opcodes: str, segments: str) -> DataFrame:
+    """Family of each test sample that has a listing file ``<root>/<sample_id>.asm``.
+
+    ``samples`` comes from ``read_manifests``; ``opcodes`` and ``segments`` are word files.
+    Samples without a file are left out, an empty file counts as a listing without features,
+    and training samples without a label are not trained on.
+    """
+    tokens = read_numbered_lines(spark, opcodes).withColumn("kind", F.lit("opcode")).unionByName(
+        read_numbered_lines(spark, segments).withColumn("kind", F.lit("segment"))).withColumnRenamed("line", "token")
+    listed = samples.join(missing_listings(spark, samples, root).select("sample_id"), "sample_id", "left_anti")
+    counts = feature_counts(line_features(read_listings(spark, samples, root), samples, index_dictionary(tokens)))
+    return _classify_vectors(_vectors(sparse_features(counts, listed)))
+
+
+def run_classify_listing_files(spark: SparkSession, root: str, train: str, labels: str, test: str, opcodes: str,
+                               segments: str, out_dir: str) -> None:
+    """The full job on raw files: the manifest samples without a listing (as CSV) and one
+    'sample_id label' line per classified test sample, in manifest order."""
+    from oriel.sources.sinks import write_csv, write_prediction_lines
+    samples = materialise(read_manifests(spark, train, labels, test), "manifests")
+    write_csv(missing_listings(spark, samples, root), f"{out_dir}/missing")
+    preds = classify_listing_files(spark, root, samples, opcodes, segments)
+    places = samples.where(F.col("split") == "test").select("sample_id", "line_no")
+    write_prediction_lines(preds.join(places, "sample_id"), ["line_no"], ["sample_id", "label"], f"{out_dir}/predictions")
+
+
 def run_build_listing_features(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """The full job: quarantine manifest samples without a listing (their ids, as CSV) and
     write training and test features as LibSVM text of width 600 with one-based indexes."""

@@ -15,13 +15,16 @@ from oriel.operators.images import (align_to_manifest, channel_means as reduce_c
                                     invalid_photos, is_valid, mean_image, seeded_positions, subtract_channel_means,
                                     subtract_mean_image, tensors)
 from oriel.operators import cnn
-from oriel.session import new_work_path
+from oriel.session import materialise, new_work_path
+from oriel.sources.sinks import write_table
 from oriel.sources.tables import Tables
 
 SPLIT_SEED = 31
 BATCH_SEED = 37
 VALIDATION = 0.3
 BATCH_SIZE = 100
+# The second training pass: a tenth of the first one's rate, for longer.
+SECOND_PASS = cnn.Schedule(max_iter=1180, base_lr=0.0001)
 
 
 def build_photo_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +41,6 @@ def photo_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_build_photo_training_set(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """The full job: write the quarantined photos and the training set as Parquet tables."""
-    from oriel.sources.sinks import write_table
     write_table(photo_quarantine(spark, data_dir), f"{out_dir}/quarantine")
     write_table(build_photo_training_set(spark, data_dir), f"{out_dir}/training_set")
 
@@ -137,12 +139,70 @@ def classify_photos(spark: SparkSession, data_dir: str, snapshot_path: str | Non
     validation accuracy (earliest on ties)."""
     path = snapshot_path or new_work_path(spark, "photo_network_snapshots")
     history = train_photo_network(spark, data_dir, path, schedule).persist()
-    params = cnn.load_snapshot(spark, path, cnn.best_iteration(history))
+    params = cnn.load_weights(cnn.snapshot(spark, path, cnn.best_iteration(history)))
     scored = cnn.predict(spark, normalize_photos(spark, data_dir), params)
     aligned = align_photo_manifest(spark, data_dir)
     return aligned.join(scored, "image_id").select("line_no", "image_id", "label", "probabilities")
 
 
+def finetune_photo_network(spark: SparkSession, data_dir: str, snapshot_path: str | None = None,
+                           first: cnn.Schedule = cnn.Schedule(), second: cnn.Schedule = SECOND_PASS) -> DataFrame:
+    """Two training passes, the second from the first one's best snapshot at a lower rate.
+
+    Per pass and validation interval: n validation photos, accuracy and loss (null without
+    photos). Iteration 0 of pass 2 stands for its starting weights.
+    """
+    fit, validation = (materialise(part, "photo-part") for part in _fit_and_validation(spark, data_dir))
+    path = snapshot_path or new_work_path(spark, "photo_network_snapshots")
+
+    def one_pass(number: int, schedule: cnn.Schedule, init: dict | None = None) -> DataFrame:
+        history = cnn.train(spark, fit, validation, f"{path}/pass-{number}", schedule=schedule, init=init)
+        return history.where(F.col("iteration") % schedule.interval == 0).withColumn("training_pass", F.lit(number))
+
+    opening = one_pass(1, first)
+    best = cnn.best_iteration(opening)
+    start = opening.where(F.col("iteration") == best).withColumns({"iteration": F.lit(0), "training_pass": F.lit(2)})
+    tuned = one_pass(2, second, cnn.load_weights(cnn.snapshot(spark, f"{path}/pass-1", best)))
+    n = validation.count()
+    return opening.unionByName(start).unionByName(tuned).select(
+        "training_pass", "iteration", F.lit(n).cast("long").alias("n"),
+        *[F.when(F.lit(n > 0), F.col(c)).alias(name) for c, name in (("val_accuracy", "accuracy"), ("val_loss", "loss"))])
+
+
+def save_photo_model(spark: SparkSession, data_dir: str, model_path: str,
+                     schedule: cnn.Schedule = cnn.Schedule()) -> None:
+    """Train the network; save its best weights and the mean image of the training photos together."""
+    snapshots = new_work_path(spark, "photo_network_snapshots")
+    history = train_photo_network(spark, data_dir, snapshots, schedule)
+    write_table(cnn.snapshot(spark, snapshots, cnn.best_iteration(history)), f"{model_path}/weights")
+    write_table(mean_photo(spark, data_dir), f"{model_path}/mean_image")
+
+
+def score_photos(spark: SparkSession, photos: DataFrame, model_path: str) -> DataFrame:
+    """(image_id, probabilities, label) of valid photos from a saved model alone."""
+    means = reduce_channels(spark.read.parquet(f"{model_path}/mean_image"))
+    centred = subtract_channel_means(tensors(photos).select("image_id", "pixels"), means)
+    return cnn.predict(spark, centred, cnn.load_weights(spark.read.parquet(f"{model_path}/weights")))
+
+
+def score_heldout_photos(spark: SparkSession, data_dir: str, model_path: str | None = None,
+                         schedule: cnn.Schedule = cnn.Schedule()) -> DataFrame:
+    """Label, prediction and class probabilities of held-out photos, by a model saved before."""
+    path = model_path or new_work_path(spark, "photo-model")
+    save_photo_model(spark, data_dir, path, schedule)
+    heldout = Tables(spark, data_dir).heldout_photos
+    scored = score_photos(spark, heldout, path).withColumnRenamed("label", "predicted")
+    return scored.join(heldout.select("image_id", "label"), "image_id").select(
+        "image_id", "label", "predicted", "probabilities")
+
+
+def run_score_heldout_photos(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """The full job: write the model, the scored photos and those set aside as broken."""
+    write_table(score_heldout_photos(spark, data_dir, f"{out_dir}/model"), f"{out_dir}/scored")
+    heldout = Tables(spark, data_dir).heldout_photos.withColumn("split", F.lit("heldout"))
+    write_table(invalid_photos(heldout), f"{out_dir}/quarantine")
+
+
 def run_classify_photos(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """The full job: train with snapshots, then write 'image_id label' lines in manifest order."""
     from oriel.sources.sinks import write_prediction_lines

@@ -99,14 +99,18 @@ def missing_listings(spark: SparkSession, manifest: DataFrame, root: str, suffix
     return manifest.join(listed, "sample_id", "left_anti")
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """CSV with a header line, read with declared column types (dates as yyyy-MM-dd).
 
     Columns are matched by name, so the file's column order does not matter;
-    declared columns the file lacks come back null.
+    declared columns the file lacks come back null. An
+    unquoted empty field is null; quotes inside a value are doubled. ``multi_line`` allows line breaks inside quoted values; Spark then
+    reads each file in one task, so large inputs should come in many files.
     """
-    header = spark.read.option("header", True).csv(path).columns
-    raw = spark.read.option("header", True).schema(
+    # A null marker that no text holds keeps quoted empty values apart from missing ones.
+    reader = spark.read.options(header=True, escape='"', multiLine=multi_line, nullValue="\0")
+    header = reader.csv(path).columns
+    raw = reader.schema(
         T.StructType([T.StructField(c, T.StringType()) for c in header])).csv(path)
     cols = []
     for field in schema.fields:

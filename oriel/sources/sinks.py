@@ -29,9 +29,15 @@ def write_libsvm(df: DataFrame, path: str, label: str = "label", features: str =
     df.select(libsvm_line(F.col(label), F.col(features)).alias("value")).write.mode("overwrite").text(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header line and no index column."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+    """CSV with a header line and no index column.
+
+    Every part file has its own header; ``single_file`` writes one part, for
+    narrow results that a reader outside Spark takes as a whole.
+    """
+    if single_file:
+        df = df.repartition(1)
+    df.write.mode("overwrite").options(header=True, escape='"').csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

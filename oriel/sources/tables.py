@@ -33,6 +33,14 @@ _ACTIVITY_FIELDS = (
     ]
 )
 
+_IMAGE_FIELDS = [
+    T.StructField("label", T.IntegerType()),
+    T.StructField("height", T.IntegerType()),
+    T.StructField("width", T.IntegerType()),
+    T.StructField("channels", T.IntegerType()),
+    T.StructField("pixels", T.BinaryType()),
+]
+
 _FRAMES = T.StructType([
     T.StructField("dataset", T.StringType()),
     T.StructField("t", T.IntegerType()),
@@ -81,12 +89,9 @@ SCHEMAS: dict[str, T.StructType] = {
     "photos": T.StructType([
         T.StructField("image_id", T.StringType()),
         T.StructField("split", T.StringType()),
-        T.StructField("label", T.IntegerType()),
-        T.StructField("height", T.IntegerType()),
-        T.StructField("width", T.IntegerType()),
-        T.StructField("channels", T.IntegerType()),
-        T.StructField("pixels", T.BinaryType()),
+        *_IMAGE_FIELDS,
     ]),
+    "heldout_photos": T.StructType([T.StructField("image_id", T.StringType()), *_IMAGE_FIELDS]),
     "photo_manifest": T.StructType([
         T.StructField("line_no", T.LongType()),
         T.StructField("line", T.StringType()),

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from oriel.plans.articles import classify_article_files
 from oriel.sources import files as R
-from oriel.sources.sinks import write_libsvm
+from oriel.sources.sinks import write_csv, write_libsvm
 from oriel.sources.tables import SCHEMAS
 
 
@@ -77,6 +78,29 @@ def test_typed_csv_by_column_name(spark, tmp_path):
     assert rows["ppl_1"].char_1 is None
 
 
+def test_csv_keeps_quotes_and_line_breaks(spark, tmp_path):
+    rows = [("a", 'say "hi", then\nleave'), ("b", None), ("c", "")]
+    df = spark.createDataFrame(rows, "people_id string, group_1 string")
+    write_csv(df, str(tmp_path / "csv"), single_file=True)
+    assert len(list((tmp_path / "csv").glob("part-*"))) == 1
+    back = R.read_typed_csv(spark, str(tmp_path / "csv"), df.schema, multi_line=True)
+    assert sorted(map(tuple, back.collect())) == rows
+
+
+def test_article_files_must_pair(spark, tmp_path):
+    # Made-up articles, one per topic; the last test line has no known word.
+    words = {"CCAT": "profit", "ECAT": "inflation", "GCAT": "election", "MCAT": "shares"}
+    train = _write(tmp_path / "train", "".join(f"{w} the {w}\n" for w in words.values()))
+    codes = _write(tmp_path / "codes", "".join(f"{c},X1\n" for c in words))
+    test = _write(tmp_path / "test", "election\n\nshares shares\nunseen\n")
+    stops = _write(tmp_path / "stops", "the\n")
+    got = classify_article_files(spark, train, codes, test, stops).collect()
+    assert sorted(map(tuple, got)) == [(0, "GCAT"), (2, "MCAT")]
+    short = _write(tmp_path / "short", "CCAT\n")
+    with pytest.raises(Exception, match="pair"):
+        classify_article_files(spark, train, short, test, stops).collect()
+
+
 def test_libsvm_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(3, [(2, 5), (200, 1)]), (0, [])],
                                "label int, features array<struct<idx:int,n:bigint>>")

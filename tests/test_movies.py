@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oriel.operators.frames import kept_frames, tile_frames
-from oriel.operators.regions import (components_to_regions, factorise_blocks, merged_regions,
+from oriel.operators.regions import (components_to_regions, factorise_blocks, match_cells, merged_regions,
                                      region_overlaps)
 from oriel.plans import movies as M
 
@@ -130,3 +130,20 @@ def test_cell_activity_counts_each_valid_pixel_once(spark, tmp_path, sf001):
     got = {(r.cell_id, r.t): (r.n_pixels, r.activity) for r in M.cell_activity_traces(spark, folder).collect()}
     assert got == {(1, 0): (2, 3.0), (1, 1): (3, 10.0), (2, 0): (0, None), (2, 1): (0, None)}
     assert_matches_sql(M.cell_activity_traces(spark, sf001), sf001, M.CELL_ACTIVITY_TRACES_SQL)
+
+
+def test_closest_centres_match_first_and_once(spark):
+    # r1 is nearest to both cells; r2 then takes the one that is left, r3 is too far from any.
+    regions = spark.createDataFrame(
+        [("m0", "r1", 10, 10), ("m0", "r1", 10, 10), ("m0", "r2", 10, 15), ("m0", "r3", 30, 30)],
+        "dataset string, region_id string, y int, x int")
+    cells = spark.createDataFrame([(1, "m0", [[10, 11], [10, 11]]), (2, "m0", [[10, 12]]), (3, "m0", []),
+                                   (4, "m1", [[30, 30]])], "cell_id long, dataset string, coordinates array<array<int>>")
+    got = {r.dataset: (r.n_found, r.n_marked, r.n_matched) for r in match_cells(regions, cells).collect()}
+    assert got == {"m0": (3, 3, 2), "m1": (0, 1, 0)}
+
+
+def test_found_regions_cover_marked_cells(spark, sf001):
+    for r in M.score_movie_regions(spark, sf001).collect():
+        assert r.n_matched <= min(r.n_found, r.n_marked)
+        assert r.n_marked < 10 or 2 * r.recall * r.precision / (r.recall + r.precision) >= 0.3
