@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from oriel.llm.cuckoo import CuckooIndex
-from oriel.llm.texts import SPACES
+from oriel.llm.texts import SPACES, first_of_groups, numbered
 from oriel.session import materialise
 
 # A digest with many copies reaches its index as at most this many rows.
@@ -77,6 +77,10 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of equal texts, its columns unchanged."""
-    dropped = exact_duplicates(docs).where("NOT kept")
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["doc_id"]), "left_anti")
+    """``docs`` with one row of each group of equal texts, its columns unchanged.
+
+    The smallest doc_id stays; a row without id only when its whole group has none.
+    """
+    rows = numbered(docs)
+    copies = exact_duplicates(rows, "row", "doc.text")
+    return first_of_groups(rows, copies.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group")))

@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oriel.llm.texts import slices
+from oriel.llm.texts import first_of_groups, numbered, slices
 from oriel.operators.components import connected_components
 from oriel.session import materialise
 
@@ -117,6 +117,7 @@ def near_duplicates(
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, distance: int = 2) -> DataFrame:
-    """``docs`` without the near copies: the smallest doc_id of each linked group stays."""
-    dropped = near_duplicates(docs, shingle_words, distance).where("doc_id != component_id")
-    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")
+    """``docs`` with one row of each linked group: the smallest doc_id, rows without one last."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, shingle_words, distance, "row", "doc.text")
+    return first_of_groups(rows, groups.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))

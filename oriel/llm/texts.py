@@ -7,7 +7,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from oriel.session import materialise
 from oriel.sources.tables import table_path
 
 # Python's bytes.split() and bytes.lower() treat exactly the ASCII white space
@@ -24,6 +26,30 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """(row, mark, doc) of every row: a unique number, a hash of its content and its columns.
+
+    Ids can be missing or repeat, so rows are told apart by number. They are
+    written once, as numbers given while reading can differ between two reads.
+    """
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return materialise(docs.select(
+        F.monotonically_increasing_id().alias("row"), F.xxhash64(*[c.cast("string") for c in columns]).alias("mark"),
+        F.struct(*columns).alias("doc")), "numbered-rows")
+
+
+def first_of_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents of ``numbered`` rows that come first in their group, given as (row, group).
+
+    The smallest doc_id comes first and rows without one last; the content
+    decides between equal ids.
+    """
+    doc_id = F.col("doc.doc_id").cast("long")
+    places = rows.select("row", F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), "mark", "row").alias("place"))
+    first = places.join(groups, "row").groupBy("group").agg(F.min("place").alias("place")).select("place.row")
+    return rows.join(first, "row", "left_semi").select("doc.*")
+
+
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Cut Arrow batches so that one slice holds about ``SLICE_BYTES`` of text.
 

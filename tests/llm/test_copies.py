@@ -15,6 +15,7 @@ from oriel.llm.exact_dedup import LIVE_SCHEMA, drop_exact_duplicates, exact_dupl
 from oriel.llm.simhash import close_links, covering_masks, keep_one_per_group, near_duplicates
 from oriel.llm.texts import read_corpus
 from oriel.operators.components import connected_components
+from tests.llm.conftest import invented_text
 
 
 def _normal(text):
@@ -116,3 +117,12 @@ def test_null_ids_keep_their_rows(spark):
     assert {tuple(r)[:4] for r in exact_duplicates(docs).collect()} == {
         (None, 7, 2, False), (7, 7, 2, True), (None, None, 1, True)}
     assert near_duplicates(docs).where(F.col("component_id") == 7).count() == 2
+
+
+@pytest.mark.parametrize("drop", [drop_exact_duplicates, keep_one_per_group])
+def test_dropping_keeps_one_row_of_each_text_whatever_the_ids(spark, drop):
+    # Made-up rows: missing ids, one id on different texts, and a row that repeats in full.
+    a, b, c, d, e = (invented_text(i, 40) for i in range(50, 55))
+    rows = [(None, a), (7, a), (None, b), (None, b), (3, c), (3, d), (2, d), (5, e), (5, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, drop(docs).collect()), key=repr) == sorted([(7, a), (None, b), (3, c), (2, d), (5, e)], key=repr)
