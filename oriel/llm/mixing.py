@@ -7,7 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from oriel.llm.texts import SPACES, WORD
+from oriel.llm.texts import SPACES, WORD, numbered
 from oriel.session import materialise
 
 BLOCK_WORDS = 32
@@ -60,30 +60,21 @@ def source_targets(sources: DataFrame, weights: tuple[int, ...], share: float) -
         "all", "source_key", "source_size", F.coalesce(F.least("most", F.col("common") * F.col("weight")), "most").alias("target"))
 
 
-def _overlap(low: Column, high: Column, start: Column, end: Column) -> Column:
-    return F.greatest(F.lit(0), F.least(high, end) - F.greatest(low, start))
+def _stretch(low: Column, high: Column, start: Column, end: Column) -> Column:
+    """The words of a document at ``low`` to ``high`` that lie in the run: how many come before them, and their count."""
+    first = F.greatest(low, start)
+    return F.struct((first - low).cast("long").alias("skip"), F.greatest(F.lit(0), F.least(high, end) - first).cast("long").alias("words"))
 
 
-def mix_sources(
-    docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, seed: int = 17,
-    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-) -> DataFrame:
-    """(doc_id, source, size, source_size, target, taken) of every document.
-
-    Sources in code-point order, null last, get ``weights`` in turn and share
-    ``share`` times all words. Their targets become quotas of equal blocks of
-    ``BLOCK_WORDS`` words, first per source, then per shard of the source. In a
-    shard the documents lie in seeded order on a ring; its quota is the run of
-    blocks from a seeded start, which may pass over a document twice but never
-    more. ``taken`` counts a document's words in that run. A null text has no
-    words; rows that repeat a doc_id each count. Reruns give the same rows.
-    """
-    words = F.regexp_count(F.coalesce(F.col(text_col).cast("string"), F.lit("")), F.lit(WORD)).cast("long")
-    source = F.col(source_col).cast("string")
+def _deal(docs: DataFrame, weights: tuple[int, ...], share: float, seed: int) -> DataFrame:
+    """``docs`` (doc_id, text, source, row, mark) without text, plus source_size, target and the ``stretches`` taken."""
+    text, source = F.coalesce(F.col("text").cast("string"), F.lit("")), F.col("source").cast("string")
+    # Rows without id are drawn by their text, or they would all share one place.
+    draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.when(F.col("doc_id").isNull(), text))
     sized = materialise(docs.select(
-        F.col(id_col).alias("doc_id"), source.alias("source"), words.alias("size"),
+        "doc_id", source.alias("source"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("size"),
         F.when(source.isNull(), "1").otherwise(F.concat(F.lit("0"), source)).alias("source_key"),
-        F.xxhash64(F.lit(seed), F.col(id_col)).alias("draw")), "document-sizes")
+        draw.alias("draw"), "row", "mark"), "document-sizes")
     shards = max(1, math.ceil(sized.count() / DOCS_PER_SHARD))
     sized = sized.withColumn("shard", F.pmod(F.shiftright("draw", 20), F.lit(shards)))
 
@@ -96,31 +87,54 @@ def mix_sources(
     quotas = apportion(shard_sizes.join(sources, "source_key"), ["source_key"], "shard", "shard_size", "blocks")
 
     ring = F.col("shard_size")
-    order = Window.partitionBy("source_key", "shard").orderBy("draw", "doc_id", "size")
+    order = Window.partitionBy("source_key", "shard").orderBy("draw", "doc_id", "size", "mark", "row")
     high = F.sum("size").over(order.rowsBetween(Window.unboundedPreceding, 0))
     first_block = F.pmod(F.xxhash64(F.lit(seed + 1), "source_key", "shard"), F.greatest(F.lit(1), F.ceil(ring / BLOCK_WORDS)))
+    run = F.least(F.col("quota") * BLOCK_WORDS, ring * MAX_REPEATS)
     laid = sized.withColumn("high", high).join(quotas, ["source_key", "shard"]).withColumns({
-        "low": F.col("high") - F.col("size"), "start": first_block * BLOCK_WORDS,
-        "run": F.least(F.col("quota") * BLOCK_WORDS, ring * MAX_REPEATS)})
+        "low": F.col("high") - F.col("size"), "run": run,
+        # Whole rounds take the same words from any start; from the first document they cut none.
+        "start": F.when(run.isin(ring, ring * MAX_REPEATS), 0).otherwise(first_block * BLOCK_WORDS)})
     end = F.col("start") + F.col("run")
-    taken = sum((_overlap(F.col("low") + ring * i, F.col("high") + ring * i, F.col("start"), end)
-                 for i in range(MAX_REPEATS + 1)), F.lit(0))
-    return laid.select("doc_id", "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    stretches = F.array(*[_stretch(F.col("low") + ring * i, F.col("high") + ring * i, F.col("start"), end)
+                          for i in range(MAX_REPEATS + 1)])
+    return laid.select("doc_id", "source", "size", "source_size", "target", "row",
+                       F.filter(stretches, lambda s: s["words"] > 0).alias("stretches"))
+
+
+def mix_sources(
+    docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, seed: int = 17,
+    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+) -> DataFrame:
+    """(doc_id, source, size, source_size, target, taken) of every document.
+
+    Sources in code-point order, null last, get ``weights`` in turn and share
+    ``share`` times all words. Their targets become quotas of equal blocks of
+    ``BLOCK_WORDS`` words, first per source, then per shard of the source. In a
+    shard the documents lie in seeded order on a ring; its quota is the run of
+    blocks from a seeded start, which may pass over a document twice but never
+    more. ``taken`` counts a document's words in that run. A null text has no
+    words; rows that repeat a doc_id each count. Reruns give the same rows.
+    """
+    # Rows alike in id and size are alike in the result, so nothing else need tell them apart.
+    none = F.lit(0).cast("long")
+    dealt = _deal(docs.select(
+        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.col(source_col).alias("source"),
+        none.alias("row"), none.alias("mark")), weights, share, seed)
+    taken = F.aggregate("stretches", none, lambda total, s: total + s["words"])
+    return dealt.select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
 
 
-def take_mix(docs: DataFrame, **options) -> DataFrame:
+def take_mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, seed: int = 17) -> DataFrame:
     """The mixed corpus with the columns of ``docs``: one row per pass over a document.
 
-    A document that the mix takes twice comes back as two rows. Where a run of
-    blocks ends inside a document, that row holds its first words, joined by
-    single spaces.
+    A document that the mix takes twice comes back as two rows. A row of which
+    only a part is taken holds its first words, joined by single spaces.
     """
-    takes = mix_sources(docs, **options).where("taken > 0")
-    last_pass = F.floor((takes["taken"] - 1) / takes["size"])
-    rows = docs.join(takes, docs["doc_id"] == takes["doc_id"]).select(
-        F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"), takes["size"].alias("size"),
-        takes["taken"].alias("taken"), F.explode(F.sequence(F.lit(0).cast("long"), last_pass.cast("long"))).alias("pass"))
-    words = F.least("size", F.col("taken") - F.col("pass") * F.col("size"))
+    rows = numbered(docs)
+    dealt = _deal(rows.select("doc.doc_id", "doc.text", "doc.source", "row", "mark"), weights, share, seed)
+    passes = rows.join(dealt.select("row", "size", F.explode("stretches").alias("part")), "row")
     plain = F.split(F.ltrim(F.regexp_replace("doc.text", SPACES, " ")), " ")
-    text = F.when(words < F.col("size"), F.array_join(F.slice(plain, 1, words.cast("int")), " ")).otherwise(F.col("doc.text"))
-    return rows.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
+    cut = F.array_join(F.slice(plain, 1, F.col("part.words").cast("int")), " ")
+    text = F.when(F.col("part.words") < F.col("size"), cut).otherwise(F.col("doc.text"))
+    return passes.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])

@@ -12,6 +12,7 @@ from oriel.llm.licenses import evaluate, scan_licenses
 from oriel.llm.mixing import apportion, mix_sources, take_mix
 from oriel.llm.quality import apply_quality_rules, fit_line_model, held_out, keep_good, score_quality
 from oriel.llm.texts import read_corpus
+from tests.llm.conftest import invented_text
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -57,6 +58,16 @@ def test_mixed_corpus_holds_the_taken_words(spark, odd_docs, corpus_dir, which):
     assert got == want and take_mix(docs).columns == docs.columns
 
 
+def test_mix_takes_every_row_whatever_its_id(spark):
+    # Made-up rows: a third without id, others that share one id, some of them in full.
+    rows = [(None if i % 3 == 0 else i % 3, invented_text(i // 2 * 2, 50 + i // 2), "s") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for share in (0.5, 1.5, 2.0):
+        got = [len(r.text.split()) for r in take_mix(docs, share=share).collect()]
+        assert abs(sum(got) - share * sum(len(t.split()) for _, t, _ in rows)) <= 33
+        assert len(got) <= 60 * share + 2
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     votes = {1: 5300, 2: 2400, 3: 2300, 4: 7, 5: 7, 6: 0}
     for seats in (0, 1, 7, 100, 1001):
