@@ -128,13 +128,14 @@ def mix_sources(
 def take_mix(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, seed: int = 17) -> DataFrame:
     """The mixed corpus with the columns of ``docs``: one row per pass over a document.
 
-    A document that the mix takes twice comes back as two rows. A row of which
-    only a part is taken holds its first words, joined by single spaces.
+    A document that the mix takes twice comes back as two rows. Where a run of
+    blocks starts or ends inside a document, that row holds only the words in
+    the run, joined by single spaces.
     """
     rows = numbered(docs)
     dealt = _deal(rows.select("doc.doc_id", "doc.text", "doc.source", "row", "mark"), weights, share, seed)
     passes = rows.join(dealt.select("row", "size", F.explode("stretches").alias("part")), "row")
     plain = F.split(F.ltrim(F.regexp_replace("doc.text", SPACES, " ")), " ")
-    cut = F.array_join(F.slice(plain, 1, F.col("part.words").cast("int")), " ")
+    cut = F.array_join(F.slice(plain, (F.col("part.skip") + 1).cast("int"), F.col("part.words").cast("int")), " ")
     text = F.when(F.col("part.words") < F.col("size"), cut).otherwise(F.col("doc.text"))
     return passes.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])

@@ -68,6 +68,19 @@ def test_mix_takes_every_row_whatever_its_id(spark):
         assert len(got) <= 60 * share + 2
 
 
+def test_mix_writes_the_words_that_the_run_takes(spark):
+    words = [str(i) for i in range(10_000)]
+    docs = spark.createDataFrame([(1, " ".join(words), "s")], "doc_id long, text string, source string")
+    starts = set()
+    for seed in range(4):
+        parts = [[int(w) for w in r.text.split()] for r in take_mix(docs, share=0.5, seed=seed).collect()]
+        parts.sort(key=lambda part: part[0] == 0)
+        taken = [w for part in parts for w in part]
+        assert abs(len(taken) - 5000) <= 32 and all((b - a) % 10_000 == 1 for a, b in zip(taken, taken[1:]))
+        starts.add(taken[0])
+    assert len(starts) > 1
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     votes = {1: 5300, 2: 2400, 3: 2300, 4: 7, 5: 7, 6: 0}
     for seats in (0, 1, 7, 100, 1001):
