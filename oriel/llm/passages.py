@@ -54,28 +54,6 @@ def seeds(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grams[chosen].view(np.int64), chosen.astype(np.int32)
 
 
-class _Best:
-    """Fenwick tree: the best (score, item) among ranks below a given one."""
-
-    def __init__(self, size: int):
-        self._cells = [(-1e18, -1)] * (size + 1)
-
-    def add(self, rank: int, entry: tuple[float, int]) -> None:
-        rank += 1
-        while rank < len(self._cells):
-            if self._cells[rank] < entry:
-                self._cells[rank] = entry
-            rank += rank & -rank
-
-    def below(self, rank: int) -> tuple[float, int]:
-        best = (-1e18, -1)
-        while rank:
-            if self._cells[rank] > best:
-                best = self._cells[rank]
-            rank -= rank & -rank
-        return best
-
-
 def chains(places: list[int], others: list[int]) -> list[tuple[list[int], list[int]]]:
     """Collinear chains of matches, the heaviest first; each match is in one chain at most.
 
@@ -83,15 +61,18 @@ def chains(places: list[int], others: list[int]) -> list[tuple[list[int], list[i
     loses ``GAP_COST`` for every word between two; gaps over ``MAX_GAP`` words
     end it.
     """
-    rank = {y: i for i, y in enumerate(sorted(set(others)))}
-    tree, score, before = _Best(len(rank)), [], []
+    reach, score, before = MAX_GAP + SEED_WORDS, [], []
     for i, (x, y) in enumerate(zip(places, others)):
-        value, j = tree.below(rank[y])
-        value -= GAP_COST * (x + y)
-        joined = j >= 0 and value > 0 and max(x - places[j], y - others[j]) <= MAX_GAP + SEED_WORDS
-        score.append(SEED_WORDS + (value if joined else 0.0))
-        before.append(j if joined else -1)
-        tree.add(rank[y], (score[i] + GAP_COST * (x + y), i))
+        best, joined, j = 0.0, -1, i - 1
+        # Places differ, so at most ``reach`` matches are near enough.
+        while j >= 0 and x - places[j] <= reach:
+            if 0 < y - others[j] <= reach:
+                value = score[j] - GAP_COST * (x - places[j] + y - others[j])
+                if value > best:
+                    best, joined = value, j
+            j -= 1
+        score.append(SEED_WORDS + best)
+        before.append(joined)
     used, found = [False] * len(places), []
     for i in sorted(range(len(places)), key=lambda i: -score[i]):
         chain = []

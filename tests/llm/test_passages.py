@@ -60,5 +60,18 @@ def test_chains_follow_text_order():
         ([0, 10, 30], [100, 110, 130]), ([20], [5]), ([500], [600])]
 
 
+def test_a_long_passage_does_not_hide_later_ones():
+    first, second = list(range(0, 500, 10)), [600, 610, 620, 650, 660, 670]
+    assert chains(first + second, first + [x + 40 for x in second]) == [
+        (first, first), (second, [x + 40 for x in second])]
+
+
+def test_two_passages_between_the_same_documents(spark):
+    long, left, right = (invented_text(i, n) for i, n in ((70, 500), (71, 40), (72, 40)))
+    docs = [(i, " ".join([long, invented_text(80 + i, 100), left, invented_text(90 + i, 8), right])) for i in range(2)]
+    got = sorted((r.start, r.end) for r in repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect())
+    assert got == [(0, 500), (600, 688)]
+
+
 def test_empty_table(no_docs):
     assert repeated_passages(no_docs).count() == 0
