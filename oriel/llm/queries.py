@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oriel.llm.byte_pairs import decode_ids, encode_texts
 from oriel.llm.exact_dedup import exact_duplicates
 from oriel.llm.licenses import scan_licenses
 from oriel.llm.mixing import mix_sources
@@ -83,3 +84,11 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts of every document and whether it stays."""
     docs = read_corpus(spark, data_dir)
     return apply_quality_rules(docs, fit_line_model(docs, read_corpus(spark, data_dir, "labels")))
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of every document's byte-level BPE ids, and the digest of what they decode to."""
+    ranks = tokenizer_path("byte_bpe_50k.tiktoken")
+    decoded = decode_ids(encode_texts(read_corpus(spark, data_dir), ranks), ranks)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
