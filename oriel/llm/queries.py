@@ -15,7 +15,9 @@ from oriel.llm.near_lines import repeated_lines
 from oriel.llm.passages import repeated_passages
 from oriel.llm.pieces import encode_documents
 from oriel.llm.quality import GOOD_SCORE, apply_quality_rules, fit_line_model, held_out, score_quality
+from oriel.llm.ranked_search import rank_documents
 from oriel.llm.simhash import near_duplicates
+from oriel.llm.spelling import spelling_variants
 from oriel.llm.texts import read_corpus
 from oriel.llm.token_files import token_digests, write_tokens
 from oriel.session import new_work_path
@@ -92,3 +94,13 @@ def byte_pair_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = decode_ids(encode_texts(read_corpus(spark, data_dir), ranks), ranks)
     return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of the corpus with the common form that each is a spelling variant of."""
+    return spelling_variants(read_corpus(spark, data_dir))
+
+
+def ranked_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return rank_documents(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
