@@ -24,7 +24,7 @@ BATCH_SEED = 37
 VALIDATION = 0.3
 BATCH_SIZE = 100
 # The second training pass: a tenth of the first one's rate, for longer.
-SECOND_PASS = cnn.Schedule(max_iter=1180, base_lr=0.0001)
+SECOND_PASS = cnn.Schedule(max_iter=1003, base_lr=0.0001)
 
 
 def build_photo_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def classify_photos(spark: SparkSession, data_dir: str, snapshot_path: str | Non
     """Class probabilities of the test photos in manifest order, from the snapshot of best
     validation accuracy (earliest on ties)."""
     path = snapshot_path or new_work_path(spark, "photo_network_snapshots")
-    history = train_photo_network(spark, data_dir, path, schedule).persist()
+    history = train_photo_network(spark, data_dir, path, schedule)
     params = cnn.load_weights(cnn.snapshot(spark, path, cnn.best_iteration(history)))
     scored = cnn.predict(spark, normalize_photos(spark, data_dir), params)
     aligned = align_photo_manifest(spark, data_dir)
@@ -169,6 +169,27 @@ def finetune_photo_network(spark: SparkSession, data_dir: str, snapshot_path: st
         *[F.when(F.lit(n > 0), F.col(c)).alias(name) for c, name in (("val_accuracy", "accuracy"), ("val_loss", "loss"))])
 
 
+def resume_photo_training(spark: SparkSession, data_dir: str, snapshot_path: str | None = None,
+                          schedule: cnn.Schedule = cnn.Schedule(), stopped: int = 531) -> DataFrame:
+    """Train once from start to end and once on from what the first run saved at iteration ``stopped``.
+
+    Per run and validation interval: n validation photos, accuracy and loss (null without
+    photos). The two runs agree where both have a row.
+    """
+    fit, validation = (materialise(part, "photo-part") for part in _fit_and_validation(spark, data_dir))
+    path = snapshot_path or new_work_path(spark, "photo_network_snapshots")
+    unbroken = cnn.train(spark, fit, validation, f"{path}/unbroken", schedule=schedule)
+    saved = cnn.snapshot(spark, f"{path}/unbroken", stopped)
+    loss, accuracy = cnn.validate(spark, validation, cnn.load_weights(saved))
+    restart = spark.createDataFrame([(stopped, None, loss, accuracy)], unbroken.schema)
+    resumed = cnn.train(spark, fit, validation, f"{path}/resumed", schedule=schedule, resume_from=saved, done=stopped)
+    n = validation.count()
+    runs = unbroken.withColumn("run", F.lit("unbroken")).unionByName(restart.unionByName(resumed).withColumn("run", F.lit("resumed")))
+    return runs.where(F.col("iteration") % schedule.interval == 0).select(
+        "run", "iteration", F.lit(n).cast("long").alias("n"),
+        *[F.when(F.lit(n > 0), F.col(c)).alias(name) for c, name in (("val_accuracy", "accuracy"), ("val_loss", "loss"))])
+
+
 def save_photo_model(spark: SparkSession, data_dir: str, model_path: str,
                      schedule: cnn.Schedule = cnn.Schedule()) -> None:
     """Train the network; save its best weights and the mean image of the training photos together."""
