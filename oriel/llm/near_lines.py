@@ -62,15 +62,53 @@ def _lines(docs: DataFrame) -> DataFrame:
         {"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(7), "line")})
 
 
-def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
+def _partner(edited: Column, whole: Column) -> Column:
+    """What a variant meets under its key: others that left the same character open, or a whole line and its variants."""
+    return F.when(F.col("kind") == SHORTENED, whole).otherwise(edited)
+
+
+def _lowest(rows: Column, kind: Column) -> Column:
+    return F.min(F.when(rows & kind, F.col("first")))
+
+
+def _settle(variants: DataFrame) -> DataFrame:
+    """(first, partner): the lines to drop, each with the earliest line within one edit that stays.
+
+    In order, a line stays unless an earlier one that stays is within one edit.
+    Each pass settles all lines whose earlier neighbours are settled.
+    """
+    edited, whole = F.col("kind") != WHOLE, F.col("kind") == WHOLE
+    stays, is_open = F.col("stays"), F.col("stays").isNull()
+
+    def earliest(name: str) -> Column:
+        found = _partner(F.col(f"{name}_edited"), F.col(f"{name}_whole"))
+        return F.min(F.when(found < F.col("first"), found)).alias(name)
+
+    lines = materialise(variants.select("first", F.lit(None).cast("boolean").alias("stays")).distinct(), "line-states")
+    while lines.where(is_open).limit(1).count():
+        marked = variants.join(lines.where("stays IS NULL OR stays"), "first")
+        met = marked.groupBy("key").agg(
+            _lowest(stays, edited).alias("kept_edited"), _lowest(stays, whole).alias("kept_whole"),
+            _lowest(is_open, edited).alias("open_edited"), _lowest(is_open, whole).alias("open_whole"))
+        seen = marked.where(is_open).join(met, "key").groupBy("first").agg(earliest("kept"), earliest("open"))
+        verdict = F.when(F.col("kept").isNotNull(), False).when(F.col("open").isNull(), True)
+        settled = seen.select("first", verdict.alias("now"))
+        lines = materialise(lines.join(settled, "first", "left").select("first", F.coalesce("stays", "now").alias("stays")), "line-states")
+    kept = variants.join(lines.where("stays"), "first").groupBy("key").agg(
+        _lowest(F.lit(True), edited).alias("kept_edited"), _lowest(F.lit(True), whole).alias("kept_whole"))
+    return variants.join(lines.where("NOT stays"), "first").join(kept, "key").groupBy("first").agg(
+        earliest("kept")).select("first", F.col("kept").alias("partner"))
+
+
+def repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """Lines to drop: (doc_id, line_no, keep_doc_id, keep_line_no, edits).
 
-    A line goes when an earlier one, by doc_id and line number, is equal or at
-    edit distance one; the earliest such line is named, whether or not it goes
-    itself. Lines under ``min_chars`` characters must be equal, since one
-    character can be all that tells them apart. Blank lines and null texts have
-    no part in this; rows without doc_id come first, and a repeated (doc_id,
-    line) pair counts as one line.
+    In order of doc_id and line number, a line goes when an earlier line that
+    stays is equal or at edit distance one; the earliest such line is named.
+    Lines under ``min_chars`` characters must be equal, if one character can be
+    all that tells them apart. Blank lines and null texts have no part in this;
+    rows without doc_id come first, and a repeated (doc_id, line) pair counts as
+    one line.
     """
     lines = _lines(docs)
     at = F.struct("doc_id", "line_no")
@@ -98,13 +136,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
 
     place = "struct<doc_id: long, line_no: int>"
     variants = texts.select("first", "line").mapInArrow(_merged(run), f"key long, kind byte, first {place}")
-    meetings = variants.groupBy("key").agg(
-        F.min(F.when(F.col("kind") != WHOLE, F.col("first"))).alias("edited"),
-        F.min(F.when(F.col("kind") == WHOLE, F.col("first"))).alias("whole"),
-        F.min("first").alias("low"), F.max("first").alias("high")).where("low < high")
-    partner = F.when(F.col("kind") == SHORTENED, F.col("whole")).otherwise(F.col("edited"))
-    nearest = variants.join(meetings, "key").withColumn("partner", partner).where("partner < first").groupBy("first").agg(
-        F.min("partner").alias("partner"))
+    # Written once: only variants of two lines or more are looked at again.
+    meetings = variants.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("key")
+    nearest = _settle(materialise(variants.join(meetings, "key"), "near-variants"))
     checked = nearest.join(texts, "first").join(
         texts.select(F.col("first").alias("partner"), F.col("line").alias("other")), "partner").where(
         F.levenshtein("line", "other", 1) == 1).select("first", "partner")
@@ -132,7 +166,7 @@ def _merged(run):
     return merged
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """``docs`` with those lines taken out of their texts; all rows and columns stay."""
     gone = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
     joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left")

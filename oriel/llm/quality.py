@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,7 +13,11 @@ from oriel.llm import crf
 from oriel.llm.texts import slices, window_hashes
 
 FOLDS = 5
+# The model is fitted on at most this many labelled documents of at most this many bytes,
+# and on no more lines than this.
 SAMPLE_DOCS = 3000
+SAMPLE_BYTES = 100_000
+SAMPLE_LINES = 100_000
 GOOD_SCORE = 0.3
 CONTENT_SHARE = 0.3
 
@@ -27,16 +33,20 @@ def held_out(doc_id):
 def fit_line_model(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_DOCS) -> crf.LineModel:
     """Fit the line labeller on at most ``sample_docs`` labelled documents outside the held-out fold.
 
-    The sample is the same for the same table. Labels other than 0 and 1 are
+    The sample is the same for the same table; documents over ``SAMPLE_BYTES``
+    are passed over, and those after ``SAMPLE_LINES`` lines. Labels other than 0 and 1 are
     ignored; without documents of both labels the model gives even odds.
     """
     usable = labels.select(F.col("doc_id").alias("_id"), F.col("quality").alias("_label")).where(
         F.col("_label").isin(0, 1) & ~held_out(F.col("_id")))
     chosen = usable.orderBy(F.xxhash64("_id"), "_id", "_label").limit(sample_docs)
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text")).join(
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    rows = docs.where(F.coalesce(F.octet_length("text"), F.lit(0)) <= SAMPLE_BYTES).select("doc_id", text.alias("text")).join(
         F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("doc_id", "text", "_label")
-    sample = sorted(tuple(r) for r in rows.toLocalIterator())
-    return crf.fit([bytes(t) for _, t, _ in sample], [y for _, _, y in sample])
+    sample = sorted((zlib.crc32(b"%d" % i), i, bytes(t), y) for i, t, y in rows.toLocalIterator())
+    lines = np.cumsum([t.count(b"\n") + 1 for _, _, t, _ in sample])
+    sample = sample[:max(1, int(np.searchsorted(lines, SAMPLE_LINES, side="right")))]
+    return crf.fit([t for _, _, t, _ in sample], [y for _, _, _, y in sample])
 
 
 def _per_text(values: np.ndarray, length: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -54,8 +64,8 @@ def score_quality(docs: DataFrame, model: crf.LineModel) -> DataFrame:
 
     def run(batches):
         for rows, texts in slices(batches):
-            features, length, counts = crf.line_table(texts)
-            good, _ = model.marginals(model.scores(features, counts), counts)
+            odds, length, counts = model.line_odds(texts)
+            good, _ = model.marginals(odds, counts)
             scores = np.clip(_per_text(good, length, counts), 0.0, 1.0)
             yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(scores)], ["doc_id", "score"])
 
@@ -70,8 +80,8 @@ def keep_good(docs: DataFrame, model: crf.LineModel) -> DataFrame:
 
     def run(batches):
         for rows, texts in slices(batches, names[at]):
-            features, length, counts = crf.line_table(texts)
-            good, _ = model.marginals(model.scores(features, counts), counts)
+            odds, length, counts = model.line_odds(texts)
+            good, _ = model.marginals(odds, counts)
             yield rows.filter(pa.array(_per_text(good, length, counts) >= GOOD_SCORE))
 
     return docs.mapInArrow(run, docs.schema)
@@ -115,8 +125,8 @@ def apply_quality_rules(docs: DataFrame, model: crf.LineModel) -> DataFrame:
 
     def run(batches):
         for rows, texts in slices(batches):
-            features, length, counts = crf.line_table(texts)
-            content = _per_text(model.best_labels(model.scores(features, counts), counts), length, counts)
+            odds, length, counts = model.line_odds(texts)
+            content = _per_text(model.best_labels(odds, counts), length, counts)
             table = np.array([_text_counts(t) for t in texts], np.int64)
             failed = (table[:, 0] < 20) | (100 * table[:, 4] > 30 * table[:, 0])
             yield pa.RecordBatch.from_arrays(

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from oriel.llm.near_lines import drop_repeated_lines, repeated_lines
 from tests.llm.conftest import invented_text
 
@@ -20,26 +22,35 @@ def _edited(line, rng):
     return line[:i] + rng.choice(["", "é", line[i] + "x"]) + line[i + 1:]
 
 
-def test_lines_match_comparison_of_all_pairs(spark, odd_texts):
+@pytest.mark.parametrize("min_chars", [0, 20])
+def test_lines_match_comparison_of_all_pairs(spark, odd_texts, min_chars):
     rng = random.Random(5)
-    bases = [invented_text(i, 6) for i in range(12)] + ["x" * 30, "ab" * 12, "short one", "tiny"]
+    bases = [invented_text(i, 6) for i in range(12)] + ["x" * 30, "ab" * 12, "short one", "tiny", "a", "7.", "-"]
     texts = odd_texts + ["\n".join(_edited(line, rng) if rng.random() < 0.6 else line for line in rng.sample(bases, 5))
                          for _ in range(40)]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, first int")
     lines = [((i, k), x) for i, t in enumerate(texts) for k, x in enumerate((t or "").split("\n")) if x.strip(" \t\n\v\f\r")]
-    want = {}
-    for n, (at, line) in enumerate(lines):
-        for before, other in lines[:n]:
-            if line == other or (len(line) >= 20 and len(other) >= 20 and _within_one_edit(line, other)):
+    want, stay = {}, []
+    for at, line in lines:
+        for before, other in stay:
+            if line == other or (min(len(line), len(other)) >= min_chars and _within_one_edit(line, other)):
                 want[at] = before
                 break
+        else:
+            stay.append((at, line))
     assert sum(lines[0] != x for x in want) > 50
-    got = {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in repeated_lines(docs).collect()}
+    got = {(r.doc_id, r.line_no): (r.keep_doc_id, r.keep_line_no) for r in repeated_lines(docs, min_chars).collect()}
     assert got == want
-    cleaned = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    cleaned = {r.doc_id: r.text for r in drop_repeated_lines(docs, min_chars).collect()}
     assert cleaned == {i: None if t is None else "\n".join(x for k, x in enumerate(t.split("\n")) if (i, k) not in want)
                        for i, t in enumerate(texts)}
 
 
+def test_chains_of_edits_keep_every_other_line(spark):
+    chain = ["walk on", "walk ox", "walk ax", "walk ay", "talk ay"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(chain)], "doc_id long, text string")
+    assert {r.doc_id: r.keep_doc_id for r in repeated_lines(docs).collect()} == {1: 0, 3: 2}
+
+
 def test_empty_table(no_docs):
     assert repeated_lines(no_docs).count() == 0
