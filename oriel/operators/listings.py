@@ -101,23 +101,6 @@ def sparse_features(counts: DataFrame, samples: DataFrame, how: str = "left") ->
     return samples.join(lists, "sample_id", how).withColumn("features", F.coalesce("features", empty))
 
 
-def dense_vector_array(features: Column, width: int) -> Column:
-    """Dense array<double> of ``width`` values from a one-based (idx, n) list sorted by idx.
-
-    Each entry is preceded by the zeros since the one before it, so the work is
-    linear in the width.
-    """
-    def index_at(i: Column) -> Column:
-        return F.coalesce(F.get(features, i)["idx"], F.lit(0))
-
-    def zeros(count: Column) -> Column:
-        return F.array_repeat(F.lit(0.0), count.cast("int"))
-
-    filled = F.transform(features, lambda f, i: F.concat(
-        zeros(f["idx"] - index_at(i - 1) - 1), F.array(f["n"].cast("double"))))
-    return F.slice(F.concat(F.flatten(filled), zeros(F.lit(width) - index_at(F.size(features) - 1))), 1, width)
-
-
 def libsvm_line(label: Column, features: Column) -> Column:
     """A LibSVM text line: ``label idx:n ...`` with one-based indexes."""
     pairs = F.transform(features, lambda f: F.concat(f["idx"].cast("string"), F.lit(":"), f["n"].cast("string")))

@@ -8,24 +8,28 @@ classify the test samples.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from oriel.operators import bayes
-from oriel.operators.listings import (FEATURE_WIDTH, byte_ngrams, dense_vector_array, feature_counts,
+from oriel.operators.listings import (FEATURE_WIDTH, byte_ngrams, feature_counts,
                                       index_dictionary, libsvm_line, line_features, manifest_lines,
                                       sparse_features)
-from oriel.operators.models import (accuracy_table, features_vector, fit_forest, hash_fold, holdout_part,
-                                    predict)
-from oriel.functions.common import pair_one_to_one
-from oriel.session import materialise, reuse
+from oriel.operators.models import (accuracy_table, fit_forest, hash_fold, holdout_part, predict, side_by_side,
+                                    sparse_vector)
+from oriel.functions.common import checked_broadcast, pair_one_to_one
+from oriel.session import materialise, new_work_path, reuse
 from oriel.sources.files import missing_listings, read_listings, read_numbered_lines
+from oriel.sources.sinks import write_table
 from oriel.sources.tables import Tables
 
 # Forest settings of the listing classifier.
-LISTING_FOREST = dict(num_trees=250, max_depth=24, max_bins=32, impurity="gini", subset="auto")
+LISTING_FOREST = dict(num_trees=250, max_depth=24, max_bins=32, impurity="gini", subset="auto", min_share=0.0001)
 # Forest settings of the byte-gram classifier.
-BYTE_FOREST = dict(num_trees=100, max_depth=16, max_bins=32, impurity="gini", subset="auto")
+BYTE_FOREST = dict(num_trees=100, max_depth=16, max_bins=32, impurity="gini", subset="auto", min_share=0.0001)
 SPLIT_SEED = 17
 FOLDS = 4
 
@@ -80,7 +84,7 @@ def listing_libsvm_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _vectors(features: DataFrame) -> DataFrame:
-    return features.withColumn("features", features_vector(dense_vector_array(F.col("features"), FEATURE_WIDTH)))
+    return features.withColumn("features", sparse_vector(F.col("features"), FEATURE_WIDTH))
 
 
 def _listing_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +97,7 @@ def classify_listings(spark: SparkSession, data_dir: str, model_path: str | None
 
 
 def _classify_vectors(vecs: DataFrame, model_path: str | None = None) -> DataFrame:
-    vecs = vecs.persist()
+    vecs = materialise(vecs, "listing-vectors")
     train = vecs.where((F.col("split") == "train") & (F.col("label") > 0))
     model = fit_forest(train, **LISTING_FOREST)
     if model_path:
@@ -161,7 +165,7 @@ def run_classify_listings(spark: SparkSession, data_dir: str, out_dir: str) -> N
 def listing_forest_holdout(spark: SparkSession, data_dir: str, holdout: float = 0.1) -> DataFrame:
     """Accuracy of the listing forest trained on 90% of labelled samples, scored on the rest."""
     vecs = _listing_vectors(spark, data_dir).where((F.col("split") == "train") & (F.col("label") > 0))
-    vecs = vecs.withColumn("part", holdout_part(F.col("sample_id"), SPLIT_SEED, holdout)).persist()
+    vecs = materialise(vecs.withColumn("part", holdout_part(F.col("sample_id"), SPLIT_SEED, holdout)), "listing-vectors")
     model = fit_forest(vecs.where(F.col("part") == "fit"), **LISTING_FOREST)
     preds = predict(model, vecs.where(F.col("part") == "holdout"))
     return accuracy_table(preds, [])
@@ -170,12 +174,9 @@ def listing_forest_holdout(spark: SparkSession, data_dir: str, holdout: float =
 def cross_validate_listing_forest(spark: SparkSession, data_dir: str, folds: int = FOLDS) -> DataFrame:
     """Per fold (seeded hash of sample_id), accuracy of a forest trained on the other folds."""
     vecs = _listing_vectors(spark, data_dir).where((F.col("split") == "train") & (F.col("label") > 0))
-    vecs = vecs.withColumn("fold", hash_fold(F.col("sample_id"), SPLIT_SEED, folds)).persist()
-    scored = None
-    for k in range(folds):
-        model = fit_forest(vecs.where(F.col("fold") != k), **LISTING_FOREST)
-        preds = predict(model, vecs.where(F.col("fold") == k))
-        scored = preds if scored is None else scored.unionByName(preds)
+    vecs = materialise(vecs.withColumn("fold", hash_fold(F.col("sample_id"), SPLIT_SEED, folds)), "listing-vectors")
+    models = side_by_side(spark, [partial(fit_forest, vecs.where(F.col("fold") != k), **LISTING_FOREST) for k in range(folds)])
+    scored = reduce(DataFrame.unionByName, [predict(m, vecs.where(F.col("fold") == k)) for k, m in enumerate(models)])
     acc = accuracy_table(scored, ["fold"])
     all_folds = spark.range(folds).select(F.col("id").cast("int").alias("fold"))
     return all_folds.join(acc, "fold", "left").select(
@@ -217,21 +218,24 @@ def byte_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _manifest_grams(Tables(spark, data_dir)).select("sample_id", "n", "gram", "count")
 
 
-def _gram_vocabulary(t: Tables, k: int, grams: DataFrame) -> DataFrame:
+def _gram_vocabulary(t: Tables, k: int, grams: DataFrame, min_df: int = 1) -> DataFrame:
     train = t.malware_samples.where(F.col("split") == "train").select("sample_id")
     grams = grams.join(train, "sample_id", "left_semi")
     totals = grams.groupBy("gram").agg(F.sum("count").alias("total"),
-                                       F.count(F.lit(1)).alias("n_samples"))
+                                       F.count(F.lit(1)).alias("n_samples")).where(F.col("n_samples") >= min_df)
     best = totals.orderBy(F.desc("total"), "gram").limit(k)
     return best.select(F.row_number().over(Window.orderBy(F.desc("total"), "gram")).cast("int").alias("rank"),
                        "gram", F.col("total").cast("long").alias("total"),
                        F.col("n_samples").cast("long").alias("n_samples"))
 
 
-def byte_gram_vocabulary(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
-    """The k byte grams of largest total count over training samples, ranked."""
+def byte_gram_vocabulary(spark: SparkSession, data_dir: str, k: int = 1000, min_df: int = 1) -> DataFrame:
+    """The k byte grams of largest total count over training samples, ranked.
+
+    Grams held by fewer than ``min_df`` training samples are left out.
+    """
     t = Tables(spark, data_dir)
-    return _gram_vocabulary(t, k, _manifest_grams(t))
+    return _gram_vocabulary(t, k, _manifest_grams(t), min_df)
 
 
 def classify_samples_byte_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,29 +288,61 @@ def cross_validate_byte_bayes(spark: SparkSession, data_dir: str, folds: int = F
         F.col(bayes.MODEL).alias("fold"), F.coalesce("n", F.lit(0)).cast("long").alias("n"), "accuracy")
 
 
-def _gram_vectors(t: Tables, k: int) -> DataFrame:
+def _gram_vectors(grams: DataFrame, vocabulary: DataFrame, samples: DataFrame, width: int) -> DataFrame:
+    """``samples`` with sparse counts of the (gram, idx) ``vocabulary``; other grams are ignored."""
+    counts = grams.join(checked_broadcast(vocabulary), "gram").select("sample_id", "idx", F.col("count").alias("n"))
+    return sparse_features(counts, samples).withColumn("features", sparse_vector(F.col("features"), width))
+
+
+def _dump_vectors(t: Tables, k: int) -> tuple[DataFrame, DataFrame]:
+    """Gram vectors of all manifest samples with a dump, and the vocabulary (gram, idx) of their columns."""
     grams = materialise(_manifest_grams(t), "byte-grams")
-    vocab = _gram_vocabulary(t, k, grams).select("gram", F.col("rank").alias("idx"))
-    counts = grams.join(F.broadcast(vocab), "gram")  # k rows: bounded by the parameter
-    samples = t.malware_samples.join(t.byte_lines.select("sample_id").distinct(), "sample_id")
-    feats = sparse_features(counts.select("sample_id", "idx", F.col("count").alias("n")),
-                            samples.select("sample_id", "split", "label"))
-    return feats.withColumn("features", features_vector(dense_vector_array(F.col("features"), k)))
+    vocabulary = materialise(_gram_vocabulary(t, k, grams).select("gram", F.col("rank").alias("idx")), "gram-vocabulary")
+    samples = t.malware_samples.join(t.byte_lines.select("sample_id").distinct(), "sample_id").select("sample_id", "split", "label")
+    return _gram_vectors(grams, vocabulary, samples, k), vocabulary
 
 
 def classify_samples_byte_forest(spark: SparkSession, data_dir: str, k: int = 1000) -> DataFrame:
     """Family of each test sample with a dump, by a forest on top-k byte-gram count vectors."""
-    vecs = _gram_vectors(Tables(spark, data_dir), k).persist()
+    vecs = materialise(_dump_vectors(Tables(spark, data_dir), k)[0], "gram-vectors")
     model = fit_forest(vecs.where((F.col("split") == "train") & F.col("label").isNotNull()), **BYTE_FOREST)
     preds = predict(model, vecs.where(F.col("split") == "test"))
     return preds.select("sample_id", F.col("prediction").alias("label"))
 
 
+def save_gram_model(spark: SparkSession, data_dir: str, model_path: str, k: int = 1000) -> None:
+    """Fit the byte-gram forest on the labelled training samples; save it with its vocabulary."""
+    vecs, vocabulary = _dump_vectors(Tables(spark, data_dir), k)
+    known = materialise(vecs.where((F.col("split") == "train") & F.col("label").isNotNull()), "gram-vectors")
+    fit_forest(known, **BYTE_FOREST).write().overwrite().save(f"{model_path}/forest")
+    write_table(vocabulary, f"{model_path}/vocabulary")
+
+
+def classify_dumps(spark: SparkSession, byte_lines: DataFrame, model_path: str) -> DataFrame:
+    """(sample_id, label, probability) of every dump in ``byte_lines``, from a saved model alone.
+
+    Grams that the model doesn't know are ignored; a dump without any known one
+    is classified all the same.
+    """
+    forest = RandomForestClassificationModel.load(f"{model_path}/forest")
+    vocabulary = spark.read.parquet(f"{model_path}/vocabulary")
+    vecs = _gram_vectors(byte_ngrams(byte_lines), vocabulary, byte_lines.select("sample_id").distinct(), forest.numFeatures)
+    return predict(forest, vecs).select("sample_id", F.col("prediction").alias("label"), F.array_max("probability").alias("probability"))
+
+
+def classify_new_dumps(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Family of each test sample with a dump, by a model that was saved after training."""
+    path = model_path or new_work_path(spark, "gram-model")
+    save_gram_model(spark, data_dir, path)
+    t = Tables(spark, data_dir)
+    return classify_dumps(spark, manifest_lines(t.byte_lines, t.malware_samples.where(F.col("split") == "test")), path)
+
+
 def byte_forest_holdout(spark: SparkSession, data_dir: str, k: int = 1000, holdout: float = 0.1) -> DataFrame:
     """Accuracy of the byte-gram forest trained on 90% of labelled samples, scored on the rest."""
-    vecs = _gram_vectors(Tables(spark, data_dir), k)
+    vecs, _ = _dump_vectors(Tables(spark, data_dir), k)
     vecs = vecs.where((F.col("split") == "train") & F.col("label").isNotNull())
-    vecs = vecs.withColumn("part", holdout_part(F.col("sample_id"), SPLIT_SEED, holdout)).persist()
+    vecs = materialise(vecs.withColumn("part", holdout_part(F.col("sample_id"), SPLIT_SEED, holdout)), "gram-vectors")
     model = fit_forest(vecs.where(F.col("part") == "fit"), **BYTE_FOREST)
     return accuracy_table(predict(model, vecs.where(F.col("part") == "holdout")), [])
 

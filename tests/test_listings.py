@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from oriel.operators import listings as L
 from oriel.plans import listings as P
+from oriel.operators.models import fit_forest, sparse_vector
+from oriel.session import materialise
 from oriel.sources.sinks import write_libsvm
+from oriel.sources.tables import Tables
 
 from .conftest import assert_matches_sql, write_tables
 
@@ -152,11 +156,41 @@ def test_feature_job_writes_quarantine_and_libsvm(spark, tiny, tmp_path):
     assert train == ["3 2:2 3:1 4:2 5:1 200:2 201:4"] and test == ["0"]
 
 
-def test_dense_vectors_fill_the_gaps(spark):
+def test_sparse_vectors_hold_the_counts(spark):
     rows = [([(2, 5), (3, 1), (6, 2)],), ([],), ([(1, 4)],), ([(6, 1), (9, 3)],)]
     df = spark.createDataFrame(rows, "features array<struct<idx:int,n:bigint>>")
-    got = [r[0] for r in df.select(L.dense_vector_array(F.col("features"), 6)).collect()]
-    assert got == [[0, 5, 1, 0, 0, 2], [0] * 6, [4, 0, 0, 0, 0, 0], [0, 0, 0, 0, 0, 1]]
+    got = [r[0] for r in df.select(sparse_vector(F.col("features"), 6)).collect()]
+    assert [v.toArray().tolist() for v in got] == [[0, 5, 1, 0, 0, 2], [0] * 6, [4, 0, 0, 0, 0, 0], [0, 0, 0, 0, 0, 1]]
+    assert [len(v.indices) for v in got] == [3, 0, 1, 1]
+
+
+def test_forests_on_sparse_and_dense_vectors_are_the_same(spark, sf001):
+    vecs = materialise(P._listing_vectors(spark, sf001).coalesce(1), "vectors")
+    dense = vecs.withColumn("features", array_to_vector(vector_to_array("features")))
+    known = "split = 'train' AND label > 0"
+    trees = [fit_forest(v.where(known), num_trees=5, max_depth=6).toDebugString.split("\n", 1)[1] for v in (vecs, dense)]
+    assert trees[0] == trees[1]
+
+
+def test_rare_grams_can_be_left_out_of_the_vocabulary(spark, sf001):
+    held = {r.gram: r.n_samples for r in P.byte_gram_vocabulary(spark, sf001, k=100_000).collect()}
+    common = P.byte_gram_vocabulary(spark, sf001, k=100_000, min_df=3).collect()
+    assert {r.gram for r in common} == {g for g, n in held.items() if n >= 3} != set(held)
+
+
+def test_new_dumps_are_classified_from_the_saved_model_alone(spark, sf001, tmp_path):
+    path = str(tmp_path / "model")
+    rows = {r.sample_id: r for r in P.classify_new_dumps(spark, sf001, path).collect()}
+    t = Tables(spark, sf001)
+    test = t.malware_samples.where("split = 'test'").join(t.byte_lines, "sample_id", "left_semi")
+    assert set(rows) == {r.sample_id for r in test.collect()}
+    assert {r.label for r in rows.values()} <= {r.label for r in t.malware_samples.where("label > 0").collect()}
+    one = sorted(rows)[0]
+    alone = P.classify_dumps(spark, t.byte_lines.where(F.col("sample_id") == one), path).first()
+    assert alone == rows[one] and 1 / 9 <= alone.probability <= 1
+    # A made-up dump of unreadable bytes and one of a single byte hold no gram that the model knows.
+    odd = spark.createDataFrame([("x", 0, "00000000 zz zz"), ("y", 0, "00000000 00")], "sample_id string, line_no bigint, line string")
+    assert P.classify_dumps(spark, odd, path).count() == 2
 
 
 def test_libsvm_lines_and_one_pass_over_the_listings(spark, tiny):
