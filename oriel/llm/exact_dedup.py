@@ -46,17 +46,32 @@ def _index(batches):
             pa.array([copies[i] for i in part], pa.int64())], ["digest", "keep_id", "copies"])
 
 
+def live_documents(changes: DataFrame) -> DataFrame:
+    """The documents that are left after ``changes``, as rows of the same columns.
+
+    Keep them and pass them with later changes, so that an index can name
+    another document when the one that it names is deleted.
+    """
+    return changes.groupBy("digest", "keep_id").agg(F.sum("copies").alias("copies"))
+
+
 def live_digests(changes: DataFrame) -> DataFrame:
     """Live digests after ``changes``: (digest, keep_id, copies).
 
-    ``changes`` has the same columns; a row with positive ``copies`` inserts
-    documents, one with negative ``copies`` deletes them. To update an index,
-    pass its rows together with the new changes. Rows of one digest are summed
-    in ``LANES`` groups first, so a text that makes up much of the corpus never
-    lands in one task. ``keep_id`` is the smallest id ever inserted while the
-    digest was live.
+    ``changes`` has the same columns, with the id of a document; a row with
+    positive ``copies`` inserts it, one with negative ``copies`` deletes it.
+    ``keep_id`` is the smallest id that is still live.
+    """
+    return _indexed(live_documents(changes))
+
+
+def _indexed(documents: DataFrame) -> DataFrame:
+    """Digests with live documents, through the indexes.
+
+    Rows of one digest are summed in ``LANES`` groups first, so a text that makes
+    up much of the corpus never lands in one task.
     """
-    summed = changes.groupBy("digest", F.pmod(F.hash("keep_id"), F.lit(LANES)).alias("lane")).agg(
+    summed = documents.groupBy("digest", F.pmod(F.hash("keep_id"), F.lit(LANES)).alias("lane")).agg(
         F.min(F.when(F.col("copies") > 0, F.col("keep_id"))).alias("keep_id"), F.sum("copies").alias("copies"))
     return summed.select("digest", "keep_id", "copies").repartition("digest").mapInArrow(_index, LIVE_SCHEMA)
 
@@ -70,7 +85,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     marked = materialise(docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.unhex(text_digest(F.col(text_col))).alias("digest")), "digests")
-    groups = live_digests(marked.select("digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("copies")))
+    groups = _indexed(marked.select("digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("copies")))
     return marked.join(groups, "digest").select(
         "doc_id", "keep_id", F.col("copies").alias("group_size"),
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))

@@ -27,16 +27,21 @@ MORE_PHRASES = {
 }
 # Tags that an expression of licence identifiers follows on the same line.
 TAGS = ["spdx-license-identifier:", "license-expression:"]
-# How freely a text under each label may be reused, from 0 to 1.
-FREEDOM = {
-    "mit": 1.0, "bsd": 1.0, "apache-2": 0.9, "cc-by": 0.8, "mpl": 0.6, "lgpl": 0.5, "gpl": 0.3, "cc-by-nc": 0.1,
-}
-UNKNOWN_FREEDOM = 0.05
+# Known identifiers, without their versions, by how freely a text under them may be reused, from 0 to 1.
+FREEDOM = {name: freedom for freedom, names in {
+    1.0: "0bsd bsd bsl-1 cc0 fsfap hpnd isc mit ncsa pddl postgresql unlicense upl wtfpl x11 zlib",
+    0.9: "afl apache-1 apache-2 artistic-2 blueoak ecl mulanpsl openssl php psf python unicode w3c zpl",
+    0.8: "cc-by odc-by ofl",
+    0.6: "cddl cpl epl mpl ms-pl ms-rl",
+    0.5: "cc-by-sa cecill-c eupl lgpl odbl",
+    0.3: "agpl cecill gfdl gpl osl sspl",
+    0.1: "busl cc-by-nc cc-by-nc-nd cc-by-nc-sa cc-by-nd",
+}.items() for name in names.split()}
 
 # A-Z to lower case; every byte that is neither a letter, a digit nor part of a
 # non-ASCII character separates words.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-_TOKEN = re.compile(r"\s*([()]|[a-z0-9.+-]+)")
+_TOKEN = re.compile(r"[ \t]*([()]|[a-z0-9.+-]+)")
 _BINDS = {"or": 1, "and": 2, "with": 3}
 
 
@@ -48,10 +53,11 @@ def _automaton(patterns: dict[str, object]) -> ahocorasick.Automaton:
     return machine
 
 
-def _label(identifier: str) -> str:
-    """The label of an identifier: the longest known one that it starts with, else itself."""
-    known = [name for name in FREEDOM if identifier == name or identifier.startswith((name + "-", name + "."))]
-    return max(known, key=len, default=identifier)
+def _label(identifier: str) -> str | None:
+    """The known identifier that this one is a version of, if any."""
+    while identifier and identifier not in FREEDOM:
+        identifier = identifier[:max(identifier.rfind("-"), identifier.rfind("."), 0)]
+    return identifier or None
 
 
 def _combine(operator: str, a: tuple[set, float], b: tuple[set, float]) -> tuple[set, float]:
@@ -60,12 +66,12 @@ def _combine(operator: str, a: tuple[set, float], b: tuple[set, float]) -> tuple
     return a[0] | b[0], (max if operator == "or" else min)(a[1], b[1])
 
 
-def evaluate(expression: str) -> tuple[set[str], float] | None:
-    """Labels and freedom of a lower-case licence expression, by the shunting-yard method.
+def evaluate(text: str, at: int = 0, end: int | None = None) -> tuple[set[str], float] | None:
+    """Labels and freedom of the lower-case licence expression at a place, by the shunting-yard method.
 
     Of alternatives (or) the freest counts, of joint terms (and) the strictest.
-    Reading stops where the text no longer continues the expression; None when
-    nothing before that is complete.
+    Reading stops at words that are no part of an expression, and what is left
+    incomplete there is ignored; None when nothing before that is complete.
     """
     values: list[tuple[set, float]] = []
     waiting: list[str] = []
@@ -74,24 +80,31 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
         right = values.pop()
         values.append(_combine(waiting.pop(), values.pop(), right))
 
-    at, operand_next = 0, True
-    while match := _TOKEN.match(expression, at):
+    start, done, operand_next, open_brackets = at, at, True, 0
+    end = len(text) if end is None else end
+    while match := _TOKEN.match(text, at, end):
         token = match[1]
         if operand_next:
             if token == "(":
                 waiting.append(token)
-            elif token == ")" or token in _BINDS:
-                break
-            else:
-                label = _label(token.rstrip("."))
-                values.append(({label}, FREEDOM.get(label, UNKNOWN_FREEDOM)))
+                open_brackets += 1
+            elif waiting and waiting[-1] == "with":
+                if "exception" not in token:
+                    break
+                values.append((set(), 1.0))
+                operand_next = False
+            elif label := _label(token.rstrip(".")):
+                values.append(({label}, FREEDOM[label]))
                 operand_next = False
+            else:
+                break
         elif token == ")":
-            while waiting and waiting[-1] != "(":
-                apply()
-            if not waiting:
+            if not open_brackets:
                 break
+            while waiting[-1] != "(":
+                apply()
             waiting.pop()
+            open_brackets -= 1
         elif token in _BINDS:
             while waiting and waiting[-1] != "(" and _BINDS[waiting[-1]] >= _BINDS[token]:
                 apply()
@@ -100,10 +113,12 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
         else:
             break
         at = match.end()
-    if operand_next and waiting and waiting[-1] != "(":  # an operator at the end joins nothing
-        waiting.pop()
-    if not values or "(" in waiting:
+        if not operand_next and not open_brackets:
+            done = at
+    if done == start:
         return None
+    if done < at:
+        return evaluate(text, start, done)
     while waiting:
         apply()
     return values[0]
@@ -121,15 +136,22 @@ class LicenseScanner:
         words = text.translate(_WORDS).split()
         stream = f" {b' '.join(words).decode('latin-1')} "
         places, base, labels, freedom = [], set(), set(), []
+        at = word = 0  # spaces are counted on from the last notice
         for end, (length, (label, is_base)) in self._notices.iter(stream):
             labels.add(label)
             freedom.append(FREEDOM[label])
             if is_base:
                 base.add(label)
-                places.append(stream.count(" ", 0, end - length + 1))
-        lower = text.decode("utf-8", "replace").lower()
+                start = end - length + 1
+                word += stream.count(" ", at, start) if start >= at else -stream.count(" ", start, at)
+                at = start
+                places.append(word)
+        lower, line_end = text.decode("utf-8", "replace").lower(), -1
         for end, _ in self._tags.iter(lower):
-            found = evaluate(lower[end + 1:].split("\n", 1)[0])
+            if line_end <= end:
+                line_end = lower.find("\n", end + 1)
+                line_end = len(lower) if line_end < 0 else line_end
+            found = evaluate(lower, end + 1, line_end)
             if found:
                 labels |= found[0]
                 freedom.append(found[1])

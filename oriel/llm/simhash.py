@@ -10,12 +10,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from oriel.llm.texts import first_of_groups, numbered, slices
+from oriel.llm.texts import first_of_groups, meetings, numbered, slices
 from oriel.operators.components import connected_components
 from oriel.session import materialise
 
 BITS = 64
 HASH_SEED = 42
+# Fingerprints of one key that are compared in one task; those of small keys are compared together.
+TILE = 1024
+PACKED = 512
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -61,34 +64,59 @@ def _signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
+def _linked(values: np.ndarray, group: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Links (a, b) that connect the values of each group that are connected by steps of up to ``distance`` bits."""
+    near = (np.bitwise_count(values[:, None] ^ values) <= distance) & (group[:, None] == group)
+    lowest = np.arange(len(values))
+    while True:
+        found = np.where(near, lowest, len(values)).min(axis=1)
+        if (found == lowest).all():
+            moved = lowest != np.arange(len(values))
+            return values[moved], values[lowest[moved]]
+        lowest = found
+
+
 def close_links(marks: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) that connect all distinct ``fingerprint`` values within ``distance`` (0 to 2) bits.
+    """Links (a, b) that connect all distinct ``fingerprint`` values within ``distance`` bits.
 
-    The covering tables find every value that shares a masked key with another
-    one. Two of those within two bits have a common neighbour at one bit from
-    each (or are neighbours themselves), so each value is filed under itself and
-    its 64 neighbours, and the values filed together, at most 65, are tied to
-    the lowest. That needs no list of pairs, however dense a group is.
+    Two such values share a key in at least one covering table, so all values
+    under one key are compared. A dense group comes back as links to its lowest
+    member instead of all its pairs.
     """
-    if not 0 <= distance <= 2:
-        raise ValueError("distance must be 0, 1 or 2")
     tables = F.array(*[
-        F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("key"))
+        F.struct(F.lit(i).alias("table"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("bits"))
         for i, m in enumerate(covering_masks(distance))])
-    filed = marks.select("fingerprint", F.explode(tables).alias("at")).select("fingerprint", "at.*")
-    # A bucket is described by its lowest and highest value, so its size never matters.
-    buckets = filed.groupBy("table", "key").agg(
-        F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high")).where("low < high").drop("low", "high")
-    near = filed.join(buckets, ["table", "key"]).select("fingerprint").distinct()
-    flips = F.array(F.lit(0).cast("long"), *[F.lit(_signed(1 << i)) for i in range(BITS)])
-    centres = near.select("fingerprint", F.explode(flips).alias("flip")).select(
-        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("centre"))
-    groups = centres.groupBy("centre").agg(F.collect_set("fingerprint").alias("members")).where(F.size("members") > 1)
-    if distance == 2:
-        hub = F.array_min("members")
-    else:  # only a centre that is itself a value has members at one bit
-        groups, hub = groups.where(F.array_contains("members", F.col("centre"))), F.col("centre")
-    return groups.select(hub.alias("a"), F.explode("members").alias("b")).where("a != b").distinct()
+    met = meetings(marks.select("fingerprint", F.explode(tables).alias("key")), "key", "fingerprint", TILE)
+    group = ["table", "bits", "low", "high"]
+
+    def run(batches):
+        def links():
+            a, b = _linked(np.concatenate(values), np.concatenate(groups), distance)
+            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
+
+        values, groups, held, last, number = [], [], 0, None, 0
+        for batch in batches:
+            keys = np.column_stack([c.to_numpy() for c in batch.columns[1:]])
+            starts = np.flatnonzero(np.append(last is None or (keys[0] != last).any(), (keys[1:] != keys[:-1]).any(axis=1)))
+            numbers = number + np.searchsorted(starts, np.arange(len(keys)), side="right")
+            marks = batch.column(0).to_numpy().view(np.uint64)
+            # Groups stay whole: a block ends where one begins.
+            done = 0
+            for start in starts.tolist():
+                if held + start - done >= PACKED:
+                    values.append(marks[done:start])
+                    groups.append(numbers[done:start])
+                    yield links()
+                    values, groups, held, done = [], [], 0, start
+            values.append(marks[done:])
+            groups.append(numbers[done:])
+            held += len(marks) - done
+            last, number = keys[-1], int(numbers[-1])
+        if held:
+            yield links()
+
+    rows = met.select("fingerprint", "key.table", "key.bits", "low", "high")
+    return rows.repartition(*group).sortWithinPartitions(*group).mapInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from oriel.llm.texts import slices
+from oriel.llm.texts import meetings, slices
 from oriel.session import materialise
 
 MIN_CHARS = 6
@@ -125,13 +125,7 @@ def near_words(words: list[str], group: np.ndarray, size: np.ndarray, side: np.n
 def near_pairs(words: DataFrame) -> DataFrame:
     """(word, n, near, near_n), both ways round, of all words one edit apart among (word, n)."""
     filed = words.select("word", "n", F.explode(_halves(F.col("word"))).alias("key"))
-    sizes = filed.groupBy("key").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    tiles = F.ceil(F.col("held") / TILE).cast("int")
-    tiled = filed.join(sizes, "key").withColumn("tiles", tiles).withColumn("tile", F.pmod(F.hash("word"), F.col("tiles")))
-    # Every two tiles of a key meet in one group.
-    met = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
-        "word", "n", "key.size", "key.side", "key.half", "tile",
-        F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))
+    met = meetings(filed, "key", "word", TILE).select("word", "n", "key.size", "key.side", "key.half", "tile", "low", "high")
     group = ["size", "side", "half", "low", "high"]
 
     def compare(rows: list[tuple], groups: list[int]):

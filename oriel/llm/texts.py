@@ -77,3 +77,17 @@ def window_hashes(marks: np.ndarray, width: int) -> np.ndarray:
         out = (out ^ marks[i:i + count]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
     return out
+
+
+def meetings(filed: DataFrame, key: str, name: str, tile: int) -> DataFrame:
+    """Rows of ``filed``, dealt so that every two of one key meet in a group (key, low, high).
+
+    Rows that are alone under their key are left out. A key of over ``tile``
+    rows is cut into tiles by the hash of ``name`` (column ``tile``), and every
+    two tiles make a group, so that no task holds all rows of a common key.
+    """
+    held = filed.groupBy(key).agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    tiled = filed.join(held, key).withColumn("tiles", F.ceil(F.col("held") / tile).cast("int")).withColumn(
+        "tile", F.pmod(F.hash(name), F.col("tiles")))
+    return tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).select(
+        *filed.columns, "tile", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"))

@@ -10,8 +10,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from oriel.llm import simhash
 from oriel.llm.cuckoo import CuckooIndex
-from oriel.llm.exact_dedup import LIVE_SCHEMA, drop_exact_duplicates, exact_duplicates, live_digests
+from oriel.llm.exact_dedup import LIVE_SCHEMA, drop_exact_duplicates, exact_duplicates, live_digests, live_documents
 from oriel.llm.simhash import close_links, covering_masks, keep_one_per_group, near_duplicates
 from oriel.llm.texts import read_corpus
 from oriel.operators.components import connected_components
@@ -51,9 +52,13 @@ def test_index_follows_a_set_through_inserts_and_deletes_and_grows():
 
 def test_live_digests_are_updated_by_inserts_and_deletes(spark):
     a, b, c = (hashlib.sha256(x).digest() for x in (b"a", b"b", b"c"))
-    live = live_digests(spark.createDataFrame([(a, 5, 1), (a, 3, 1), (b, 4, 1)], LIVE_SCHEMA))
+    first = spark.createDataFrame([(a, 5, 1), (a, 3, 1), (b, 4, 1)], LIVE_SCHEMA)
+    live = live_digests(first)
     changes = spark.createDataFrame([(a, 5, -1), (b, 4, -1), (c, 9, 2)], LIVE_SCHEMA)
     assert {(bytes(r.digest), r.copies) for r in live_digests(live.union(changes)).collect()} == {(a, 1), (c, 2)}
+    # The document that the index names goes; the other copy takes its place.
+    gone = spark.createDataFrame([(a, 3, -1)], LIVE_SCHEMA)
+    assert {tuple(r) for r in live_digests(live_documents(first).union(gone)).collect()} == {(a, 5, 1), (b, 4, 1)}
 
 
 def _fingerprint(text):
@@ -86,11 +91,11 @@ def test_near_copies_match_comparison_of_all_pairs(spark, odd_docs, corpus_dir,
     assert {r.doc_id for r in keep_one_per_group(docs).collect()} == set(lowest.values())
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2])
+@pytest.mark.parametrize("distance", range(7))
 def test_links_connect_dense_groups_like_all_pairs(spark, distance):
     rng = random.Random(distance)
     centres = [rng.getrandbits(64) for _ in range(6)]
-    marks = sorted({c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 3))) for c in centres for _ in range(60)})
+    marks = sorted({c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, distance + 1))) for c in centres for _ in range(60)})
     rows = [(m - (1 << 64) if m >> 63 else m,) for m in marks]
     links = close_links(spark.createDataFrame(rows, "fingerprint long"), distance)
     parts = connected_components(links, "a", "b")
@@ -103,6 +108,13 @@ def test_links_connect_dense_groups_like_all_pairs(spark, distance):
     assert {frozenset(g) for g in got.values()} == {frozenset(g) for g in want.values() if len(g) > 1}
 
 
+def test_large_groups_are_compared_tile_by_tile(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "TILE", 10)
+    chain = [(1 << i) - 1 for i in range(60)]  # every value is one bit from the next
+    links = close_links(spark.createDataFrame([(m,) for m in chain], "fingerprint long"), 1)
+    assert {r.component for r in connected_components(links, "a", "b").collect()} == {0}
+
+
 def test_masks_leave_out_every_pair_of_bits():
     masks = covering_masks(2)
     assert all(any(not m & (1 << a | 1 << b) for m in masks) for a in range(64) for b in range(64))

@@ -152,4 +152,14 @@ def test_licence_expressions():
     assert evaluate("mit or apache-2.0 and gpl-2.0 */ more words") == ({"mit", "apache-2", "gpl"}, 1.0)
     assert evaluate("gpl-2.0 with classpath-exception-2.0") == ({"gpl"}, 0.65)
     assert evaluate("mit or") == ({"mit"}, 1.0)
+    assert evaluate("mit or (see the file)") == ({"mit"}, 1.0) == evaluate("mit or (gpl-3.0")
+    assert evaluate("mit) and more") == evaluate("(mit)") == ({"mit"}, 1.0)
+    assert evaluate("see the file") is evaluate("mitten") is None
     assert evaluate("") is evaluate("(mit") is evaluate("and mit") is None
+
+
+def test_many_notices_take_linear_time(spark):
+    notice = "Released under the MIT License. License-Expression: MIT or see "
+    docs = spark.createDataFrame([(1, notice * 40_000)], "doc_id long, text string")
+    row = scan_licenses(docs).first()
+    assert (row.n_base, row.first_word, row.last_word, row.labels) == (40_000, 1, 10 * 39_999 + 1, "mit")
