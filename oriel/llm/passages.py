@@ -7,6 +7,9 @@ costs, and the words under each chain are aligned.
 
 from __future__ import annotations
 
+from collections import deque
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,7 +27,9 @@ MIN_IDENTITY = 0.8
 GAP_COST = 0.1
 MAX_GAP = 64
 # Words are fetched in whole blocks, so that many copies of a passage ask for the same ones.
+# An alignment that reaches the end of its words is done again with larger blocks.
 BLOCK = 64
+GROWTH = 16
 END_DROP = 6
 
 PLACE = "struct<doc_id: long, pos: int>"
@@ -54,6 +59,40 @@ def seeds(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return grams[chosen].view(np.int64), chosen.astype(np.int32)
 
 
+class _Recent:
+    """The best of the matches so far that stand before a place in the source.
+
+    A Fenwick tree over the places in the source. Each node keeps its matches in
+    text order, without those that a later one outweighs, so that matches too far
+    back are dropped from its front.
+    """
+
+    def __init__(self, others: list[int]):
+        self._rank = {y: i for i, y in enumerate(sorted(set(others)), 1)}
+        self._nodes: list[deque] = [deque() for _ in range(len(self._rank) + 1)]
+
+    def best(self, y: int, oldest: int) -> tuple[float, int, int] | None:
+        """(weight, place, number) of the heaviest match before ``y`` that is not before ``oldest`` in the text."""
+        at, found = self._rank[y] - 1, None
+        while at:
+            node = self._nodes[at]
+            while node and node[0][1] < oldest:
+                node.popleft()
+            if node and (found is None or node[0][0] > found[0]):
+                found = node[0]
+            at &= at - 1
+        return found
+
+    def add(self, y: int, match: tuple[float, int, int]) -> None:
+        at = self._rank[y]
+        while at < len(self._nodes):
+            node = self._nodes[at]
+            while node and node[-1][0] <= match[0]:
+                node.pop()
+            node.append(match)
+            at += at & -at
+
+
 def chains(places: list[int], others: list[int]) -> list[tuple[list[int], list[int]]]:
     """Collinear chains of matches, the heaviest first; each match is in one chain at most.
 
@@ -61,18 +100,20 @@ def chains(places: list[int], others: list[int]) -> list[tuple[list[int], list[i
     loses ``GAP_COST`` for every word between two; gaps over ``MAX_GAP`` words
     end it.
     """
-    reach, score, before = MAX_GAP + SEED_WORDS, [], []
+    if len(places) == 1:
+        return [(places, others)]
+    reach, score, before, recent = MAX_GAP + SEED_WORDS, [], [], _Recent(others)
     for i, (x, y) in enumerate(zip(places, others)):
-        best, joined, j = 0.0, -1, i - 1
-        # Places differ, so at most ``reach`` matches are near enough.
-        while j >= 0 and x - places[j] <= reach:
-            if 0 < y - others[j] <= reach:
-                value = score[j] - GAP_COST * (x - places[j] + y - others[j])
-                if value > best:
-                    best, joined = value, j
-            j -= 1
-        score.append(SEED_WORDS + best)
+        found, gain, joined = recent.best(y, x - reach), 0.0, -1
+        if found and others[found[2]] < y - reach:
+            # The heaviest one is too far back in the source; look at the few others that are not.
+            near = [j for j in range(max(0, i - reach), i) if x - places[j] <= reach and 0 < y - others[j] <= reach]
+            found = max(((score[j] + GAP_COST * (places[j] + others[j]), places[j], j) for j in near), default=None)
+        if found and (value := found[0] - GAP_COST * (x + y)) > 0:
+            gain, joined = value, found[2]
+        score.append(SEED_WORDS + gain)
         before.append(joined)
+        recent.add(y, (score[i] + GAP_COST * (x + y), x, i))
     used, found = [False] * len(places), []
     for i in sorted(range(len(places)), key=lambda i: -score[i]):
         chain = []
@@ -174,11 +215,11 @@ def _cut_rows(batches):
             ["doc_id", "low", "high", "words"])
 
 
-def _span(places: str):
-    """The blocks of words that an alignment of a chain can touch."""
+def _span(places: str, block: int):
+    """The blocks of words that are fetched to align a chain."""
     first, last = F.element_at(places, 1), F.element_at(places, -1)
-    low = F.floor(F.greatest(F.lit(0), first - BLOCK) / BLOCK) * BLOCK
-    high = (F.floor((last + SEED_WORDS + BLOCK) / BLOCK) + 1) * BLOCK
+    low = F.floor(F.greatest(F.lit(0), first - block) / block) * block
+    high = (F.floor((last + SEED_WORDS + block) / block) + 1) * block
     return F.struct(low.cast("int").alias("low"), high.cast("int").alias("high"))
 
 
@@ -210,10 +251,22 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
         "first.doc_id < last").select("seed", "first"), "first-seeds")
     ties = planted.join(firsts, "seed").where("doc_id > first.doc_id").select(
         "doc_id", F.col("first.doc_id").alias("source_id"), "pos", F.col("first.pos").alias("source_pos"))
-    chained = materialise(
-        ties.repartition("doc_id").sortWithinPartitions("doc_id", "source_id", "pos", "source_pos").mapInArrow(_chain_rows, CHAIN)
-        .withColumns({"span": _span("places"), "source_span": _span("source_places")}), "chains")
-
+    chained = materialise(ties.repartition("doc_id").sortWithinPartitions(
+        "doc_id", "source_id", "pos", "source_pos").mapInArrow(_chain_rows, CHAIN), "chains")
+
+    found, block = [], BLOCK
+    while True:
+        done = materialise(_aligned(texts, chained, block, min_words, min_identity), "aligned-passages")
+        found.append(done.where("places IS NULL").drop("places", "source_places"))
+        chained = done.where("places IS NOT NULL").select("doc_id", "source_id", "places", "source_places")
+        if not chained.limit(1).count():
+            return reduce(DataFrame.unionAll, found)
+        block *= GROWTH
+
+
+def _aligned(texts: DataFrame, chained: DataFrame, block: int, min_words: int, min_identity: float) -> DataFrame:
+    """Passages around chains, by the words of their blocks; ``places`` are set where more words are needed."""
+    chained = chained.withColumns({"span": _span("places", block), "source_span": _span("source_places", block)})
     asked = chained.select("doc_id", "span").union(chained.select("source_id", "source_span")).distinct()
     cut = materialise(
         texts.dropDuplicates(["doc_id"]).join(asked.groupBy("doc_id").agg(F.collect_list("span").alias("asked")), "doc_id")
@@ -222,20 +275,26 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     own = cut.select("doc_id", F.struct("low", "high").alias("span"), "words")
     other = cut.select(F.col("doc_id").alias("source_id"), F.struct("low", "high").alias("source_span"), F.col("words").alias("source_words"))
 
-    def aligned(batches):
-        names = ["doc_id", "start", "end", "source_id", "source_start", "source_end", "identity"]
-        types = [pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.float64()]
+    def align_rows(batches):
+        schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("source_id", pa.int64()),
+                            ("source_start", pa.int32()), ("source_end", pa.int32()), ("identity", pa.float64()),
+                            ("places", pa.list_(pa.int32())), ("source_places", pa.list_(pa.int32()))])
         for batch in batches:
             out = []
             for at in range(batch.num_rows):
-                doc, source, xs, ys, low, source_low, words, source_words = (c[at].as_py() for c in batch.columns)
-                start, end, s_start, s_end, same = align(
-                    words.split(" "), source_words.split(" "), [x - low for x in xs], [y - source_low for y in ys])
-                if end - start >= min_words and same >= min_identity:
-                    out.append((doc, start + low, end + low, source, s_start + source_low, s_end + source_low, same))
-            columns = zip(*out) if out else [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+                doc, source, xs, ys, span, source_span, words, source_words = (c[at].as_py() for c in batch.columns)
+                low, s_low, a, b = span["low"], source_span["low"], words.split(" "), source_words.split(" ")
+                start, end, s_start, s_end, same = align(a, b, [x - low for x in xs], [y - s_low for y in ys])
+                # A passage may go on where it comes close to the end of either side's words.
+                cut = (low and start < END_DROP or s_low and s_start < END_DROP
+                       or end > span["high"] - low - END_DROP or s_end > source_span["high"] - s_low - END_DROP)
+                if cut:
+                    out.append((doc, None, None, source, None, None, None, xs, ys))
+                elif end - start >= min_words and same >= min_identity:
+                    out.append((doc, start + low, end + low, source, s_start + s_low, s_end + s_low, same, None, None))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 9, schema.types)], schema=schema)
 
     return chained.join(own, ["doc_id", "span"]).join(other, ["source_id", "source_span"]).select(
-        "doc_id", "source_id", "places", "source_places", "span.low", F.col("source_span.low").alias("source_low"), "words", "source_words").mapInArrow(
-        aligned, "doc_id long, start int, end int, source_id long, source_start int, source_end int, identity double")
+        "doc_id", "source_id", "places", "source_places", "span", "source_span", "words", "source_words").mapInArrow(
+        align_rows, "doc_id long, start int, end int, source_id long, source_start int, source_end int, identity double, "
+                    "places array<int>, source_places array<int>")

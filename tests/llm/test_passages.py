@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from oriel.llm.passages import chains, repeated_passages, seeds
+from oriel.llm.passages import GAP_COST, MAX_GAP, SEED_WORDS, chains, repeated_passages, seeds
 from tests.llm.conftest import invented_text
 
 
@@ -66,6 +66,30 @@ def test_a_long_passage_does_not_hide_later_ones():
         (first, first), (second, [x + 40 for x in second])]
 
 
+def test_chains_weigh_as_much_as_the_best_of_all_pairs():
+    rng = random.Random(6)
+    for _ in range(60):
+        places = sorted(rng.sample(range(400), 40))
+        others = [rng.choice([x + 7, rng.randrange(400)]) for x in places]
+        score = []
+        for i, (x, y) in enumerate(zip(places, others)):
+            ways = [score[j] - GAP_COST * (x - places[j] + y - others[j]) for j in range(i)
+                    if x - places[j] <= MAX_GAP + SEED_WORDS and 0 < y - others[j] <= MAX_GAP + SEED_WORDS]
+            score.append(SEED_WORDS + max([0.0, *ways]))
+        xs, ys = chains(places, others)[0]
+        weight = SEED_WORDS * len(xs) - GAP_COST * (xs[-1] - xs[0] + ys[-1] - ys[0])
+        assert abs(weight - max(score)) < 1e-6
+
+
+def test_passages_are_followed_to_their_end(spark):
+    # Made-up passages: after 60 equal words, every eighth word differs.
+    words = invented_text(60, 2000).split()
+    copy = [w + "x" if i > 60 and i % 8 == 0 else w for i, w in enumerate(words)]
+    docs = [(i, " ".join([invented_text(61 + i, 150), *w, invented_text(71 + i, 150)])) for i, w in enumerate((words, copy))]
+    found = repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {(150 <= r.start <= 151, 2140 <= r.end <= 2150) for r in found} == {(True, True)}
+
+
 def test_two_passages_between_the_same_documents(spark):
     long, left, right = (invented_text(i, n) for i, n in ((70, 500), (71, 40), (72, 40)))
     docs = [(i, " ".join([long, invented_text(80 + i, 100), left, invented_text(90 + i, 8), right])) for i in range(2)]
