@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from oriel.functions.common import checked_broadcast
 from oriel.operators import bayes
 from oriel.operators.text import (TOPICS, article_labels, conflate_terms, paired_articles,
                                   replace_by_stems, stop_word_set, suffix_stems, term_counts)
@@ -96,6 +97,34 @@ def article_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_counts(spread(t.articles.select("doc_id", "text")), t.stop_words)
 
 
+def rate_stop_word_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common every term of the labelled training articles is, and what it tells about the topic.
+
+    ``share`` of the (article, label) pairs hold the term; ``information`` is the
+    mutual information, in bits, of the label and of whether an article holds it.
+    Common terms that tell little are candidates for the stop-word list;
+    ``listed`` ones are on it already.
+    """
+    t = Tables(spark, data_dir)
+    labels = article_labels(t.articles, t.article_codes, "train")
+    docs = spread(t.articles.where(F.col("split") == "train").select("doc_id", "text"))
+    held = term_counts(docs, t.stop_words.limit(0)).join(labels, "doc_id").groupBy("term").agg(
+        *[F.count_if(F.col("label") == c).alias(c) for c in TOPICS])
+    sizes = labels.agg(*[F.count_if(F.col("label") == c).alias(c) for c in TOPICS]).first().asDict()
+    total = sum(sizes.values())
+
+    def part(both: Column, term: Column, label: int) -> Column:
+        """What one combination adds, from the pairs that have it, its side of the term, and its label."""
+        return F.when(both > 0, both / total * F.log2(both * total / (term * label))).otherwise(0.0)
+
+    having = sum(F.col(c) for c in TOPICS)
+    bits = sum(part(F.col(c), having, n) + part(n - F.col(c), total - having, n) for c, n in sizes.items())
+    listed = stop_word_set(t.stop_words).withColumn("listed", F.lit(True))
+    return held.join(checked_broadcast(listed), "term", "left").select(
+        "term", (having / total).alias("share"), F.when(bits >= 1e-9, bits).otherwise(0.0).alias("information"),
+        F.coalesce("listed", F.lit(False)).alias("listed"))
+
+
 def article_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct terms over all training articles, labelled or not."""
     return _split_terms(Tables(spark, data_dir), "train").select("term").distinct()
@@ -357,3 +386,30 @@ stems AS (
 SELECT d.doc_id, coalesce(s.stem, d.term) AS term, sum(d.n)::BIGINT AS n
 FROM doc_terms d LEFT JOIN stems s USING (term) GROUP BY ALL
 """
+RATE_STOP_WORD_CANDIDATES_SQL = r"""
+WITH pairs AS (
+  SELECT DISTINCT a.doc_id, c.code AS label
+  FROM articles a JOIN (SELECT doc_id, unnest(string_split(codes, ',')) AS code FROM article_codes) c USING (doc_id)
+  WHERE a.split = 'train' AND c.code IN ('CCAT', 'ECAT', 'GCAT', 'MCAT')
+), held AS (
+  SELECT DISTINCT doc_id, lower(tok) AS term
+  FROM (SELECT doc_id, unnest(regexp_extract_all(text, '[A-Za-z0-9_]+')) AS tok FROM articles WHERE split = 'train')
+  WHERE NOT regexp_full_match(tok, '[0-9]+')
+), sizes AS (SELECT label, count(*)::DOUBLE AS n FROM pairs GROUP BY 1),
+total AS (SELECT sum(n) AS n FROM sizes),
+both_sides AS (SELECT term, label, count(*)::DOUBLE AS n FROM held JOIN pairs USING (doc_id) GROUP BY ALL),
+terms AS (SELECT term, sum(n) AS n FROM both_sides GROUP BY 1),
+cells AS (
+  SELECT t.term, t.n AS n_term, s.n AS n_label, coalesce(b.n, 0) AS n FROM terms t CROSS JOIN sizes s
+  LEFT JOIN both_sides b ON b.term = t.term AND b.label = s.label
+), parts AS (
+  SELECT term, n_term, n_label, n FROM cells
+  UNION ALL SELECT term, (SELECT n FROM total) - n_term, n_label, n_label - n FROM cells
+), bits AS (
+  SELECT term, sum(CASE WHEN n > 0 THEN n / (SELECT n FROM total) * log2(n * (SELECT n FROM total) / (n_term * n_label)) ELSE 0 END) AS v
+  FROM parts GROUP BY 1
+)
+SELECT term, t.n / (SELECT n FROM total) AS share, CASE WHEN v >= 1e-9 THEN v ELSE 0 END AS information,
+       term IN (SELECT term FROM stop_words) AS listed
+FROM terms t JOIN bits USING (term)
+"""

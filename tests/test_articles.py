@@ -111,6 +111,7 @@ def test_class_without_tokens_fails(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name,sql", [
+    ("rate_stop_word_candidates", A.RATE_STOP_WORD_CANDIDATES_SQL),
     ("article_terms", A.ARTICLE_TERMS_SQL),
     ("stem_article_terms", A.STEM_ARTICLE_TERMS_SQL),
     ("article_vocabulary", A.ARTICLE_VOCABULARY_SQL),

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from oriel.functions import images
 from oriel.operators.frames import kept_frames, tile_frames
 from oriel.operators.regions import (components_to_regions, factorise_blocks, match_cells, merged_regions,
                                      region_overlaps)
@@ -58,16 +59,27 @@ def test_tiles_with_wide_padding_and_uneven_sides(spark):
         assert np.array_equal(np.array(r.pixels), frame[0, r.y0:y1, r.x0:x1].reshape(-1))
 
 
-def test_median_filter(spark, tmp_path):
+@pytest.mark.parametrize("size,values", [(3, 4_000_000), (5, 200), (9, 4_000_000)])
+def test_median_filter(spark, tmp_path, monkeypatch, size, values):
     rng = np.random.default_rng(2)
-    movie = rng.integers(0, 1000, (2, 5, 6)).astype(float)
+    movie = rng.integers(0, 1000, (2, 5, 6)).astype(np.float32)
     folder = write_tables(spark, tmp_path, {"movie_frames": [
         ("m", t, 5, 6, [float(v) for v in movie[t].reshape(-1)]) for t in range(2)]})
-    got = {r.t: np.array(r.pixels).reshape(5, 6) for r in M.median_filter_frames(spark, folder).collect()}
+    got = {r.t: np.array(r.pixels).reshape(5, 6) for r in M.median_filter_frames(spark, folder, size).collect()}
+    monkeypatch.setattr(images, "WINDOW_VALUES", values)
     for t in range(2):
-        p = np.pad(movie[t], 1, mode="edge")
-        want = np.array([[np.median(p[y:y + 3, x:x + 3]) for x in range(6)] for y in range(5)])
-        assert np.array_equal(got[t], want)
+        p = np.pad(movie[t], size // 2, mode="edge")
+        want = np.array([[np.median(p[y:y + size, x:x + size]) for x in range(6)] for y in range(5)])
+        assert np.array_equal(got[t], want) and np.array_equal(images.median_of(movie[t], size), want)
+
+
+def test_denoised_movies_are_scored_like_raw_ones(spark, sf001):
+    rows = M.compare_denoised_movies(spark, sf001, sizes=(1, 3)).collect()
+    raw = {r.dataset: tuple(r) for r in M.score_movie_regions(spark, sf001).collect()}
+    assert {r.dataset: (r.dataset, *tuple(r)[2:]) for r in rows if r.size == 1} == raw
+    assert {(r.dataset, r.size) for r in rows} == {(d, n) for d in raw for n in (1, 3)}
+    with pytest.raises(ValueError):
+        M.median_filter_frames(spark, sf001, size=4)
 
 
 def test_percentile_estimate(spark, sf001):
