@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from functools import lru_cache
 
@@ -15,6 +17,8 @@ from pyspark.sql import functions as F
 from oriel.llm.texts import slices
 
 CACHED_WORDS = 500_000
+# Words of these letters are one piece as they are; only merging is left to do.
+LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 TOKEN_SCHEMA = "doc_id long, n_tokens int, part int, part_offset long, tokens array<int>"
 
@@ -33,12 +37,18 @@ LAYOUT = {
 }
 
 
+def _byte_letters() -> dict[int, str]:
+    """The character that stands for each byte in byte-level vocabularies: itself if visible, else one from 256 on."""
+    hidden = [b for b in range(256) if b <= 32 or 127 <= b <= 160 or b == 173]
+    return {b: chr(256 + hidden.index(b) if b in hidden else b) for b in range(256)}
+
+
 class WordEncoder:
     """Encodes whole texts by their words, each of which the tokenizer sees once.
 
     Holds for tokenizers that lower all letters, split at white space and between
-    letters or digits and the marks after them before they merge, and keep nothing
-    of white space, so that a text's ids are those of its words in turn.
+    letters or digits and the marks after them before they merge bytes, and keep
+    nothing of white space, so that a text's ids are those of its words in turn.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int):
@@ -46,6 +56,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._merge, self._bytes = self._tokenizer.model.tokenize, _byte_letters()
         self._end = np.array([end_id], "<u4").tobytes()
         self._ids: dict[bytes, bytes] = {}
 
@@ -65,7 +76,14 @@ class WordEncoder:
             core = word.rstrip(MARKS)
             if len(core) < len(word) and core[-1:].isalnum() and b"<|" not in word:
                 marked[word] = core, word[len(core):]
-        new = list((words - marked.keys()).union(*marked.values()).difference(self._ids))
+        new = []
+        for word in (words - marked.keys()).union(*marked.values()).difference(self._ids):
+            plain = word.decode("utf-8", "replace").lower()
+            if LETTERS.fullmatch(plain):
+                ids = [token.id for token in self._merge(plain.encode().decode("latin-1").translate(self._bytes))]
+                self._ids[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                new.append(word)
         for at in range(0, len(new), 20_000):
             part = new[at:at + 20_000]
             coded = self._tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in part], add_special_tokens=False)

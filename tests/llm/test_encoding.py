@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -44,3 +46,16 @@ def test_piece_ids_are_the_library_ids_and_decode_to_the_text(spark, odd_docs, n
     got = encode_documents(docs, name).collect()
     assert len(got) == len(texts) and all(r.round_trip for r in got)
     assert all(r.piece_ids == library.encode(texts[r.doc_id]) and r.n_pieces == len(r.piece_ids) for r in got)
+
+
+def test_files_are_laid_out_for_selective_reads(spark, odd_docs, tokenizer_dir, tmp_path):
+    path = str(tmp_path / "tokens")
+    write_tokens(odd_docs, path, os.path.join(tokenizer_dir, "word_bpe_49k.json"), end_id=2)
+    for name in glob.glob(f"{path}/*.parquet"):
+        held = pq.ParquetFile(name).metadata
+        for group in map(held.row_group, range(held.num_row_groups)):
+            columns = {c.path_in_schema.split(".")[0]: c for c in map(group.column, range(group.num_columns))}
+            assert "RLE_DICTIONARY" in columns["tokens"].encodings
+            assert "DELTA_BINARY_PACKED" in columns["doc_id"].encodings and not columns["doc_id"].has_dictionary_page
+            assert all(c.has_offset_index and c.has_column_index for c in columns.values())
+            assert group.total_byte_size <= 64 * 1024 * 1024
