@@ -29,7 +29,7 @@ MAX_GAP = 64
 # Words are fetched in whole blocks, so that many copies of a passage ask for the same ones.
 # An alignment that reaches the end of its words is done again with larger blocks.
 BLOCK = 64
-GROWTH = 16
+GROWTH = 4
 END_DROP = 6
 
 PLACE = "struct<doc_id: long, pos: int>"
@@ -254,13 +254,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
     chained = materialise(ties.repartition("doc_id").sortWithinPartitions(
         "doc_id", "source_id", "pos", "source_pos").mapInArrow(_chain_rows, CHAIN), "chains")
 
+    # Two chains of one passage lead to the same rows.
     found, block = [], BLOCK
     while True:
         done = materialise(_aligned(texts, chained, block, min_words, min_identity), "aligned-passages")
         found.append(done.where("places IS NULL").drop("places", "source_places"))
         chained = done.where("places IS NOT NULL").select("doc_id", "source_id", "places", "source_places")
         if not chained.limit(1).count():
-            return reduce(DataFrame.unionAll, found)
+            return reduce(DataFrame.unionAll, found).distinct()
         block *= GROWTH
 
 
