@@ -64,9 +64,10 @@ class WordEncoder:
         """Ids of every text with the end id, without other special tokens."""
         # The tokenizer lowers letters itself; special tokens are the one thing it matches as written.
         words = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        if len(self._ids) > CACHED_WORDS:
-            self._ids.clear()
-        self._learn(set().union(*words).difference(self._ids))
+        wanted = set().union(*words)
+        if len(self._ids) > CACHED_WORDS:  # common words are among those that these texts hold
+            self._ids = {word: self._ids[word] for word in wanted.intersection(self._ids)}
+        self._learn(wanted.difference(self._ids))
         return [np.frombuffer(b"".join(map(self._ids.__getitem__, w)) + self._end, "<u4") for w in words]
 
     def _learn(self, words: set[bytes]) -> None:
