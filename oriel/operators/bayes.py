@@ -6,7 +6,8 @@ A model is a set of flat tables keyed by a ``model`` column, so several models
 * ``vocab``   (model, term)
 * ``stats``   (model, label, term, tf, df)
 * ``classes`` (model, label, rank, n_docs, prior, n_tokens, max_tf)
-* ``weights`` (model, label, term, tf, laplace, tfidf): the full class-by-term grid
+* ``weights`` (model, term, weights): per vocabulary term, an array with the (label, tf,
+  laplace, tfidf) of every class, so that scoring joins one row per document term
 
 Nothing is collected to the driver; the per-class tables are tiny
 (models x classes rows) and are the only ones broadcast.
@@ -90,21 +91,28 @@ def train(doc_terms: DataFrame, doc_labels: DataFrame, classes: Sequence[str] |
             "n_tokens", fail_unless(F.col("n_tokens") > 0, "a target class has no training tokens",
                                     F.col("n_tokens")))
 
-    doc_freq = stats.groupBy(MODEL, "term").agg(F.sum("df").alias("d_w"))
-    weights = (vocab.join(F.broadcast(class_table.select(MODEL, "label", "n_tokens", "v", "n_pairs")), MODEL)
-               .join(stats, [MODEL, "label", "term"], "left")
-               .join(doc_freq, [MODEL, "term"], "left")
-               .select(MODEL, "label", "term",
-                       F.coalesce("tf", F.lit(0)).alias("tf"),
-                       F.coalesce("d_w", F.lit(0)).alias("d_w"),
-                       "n_tokens", "v", "n_pairs"))
-    weights = weights.select(MODEL, "label", "term", "tf",
-                             laplace_weight(F.col("tf"), F.col("n_tokens"), F.col("v")).alias("laplace"),
-                             tfidf_weight(F.col("tf"), F.col("n_tokens"), F.col("d_w"),
-                                          F.col("n_pairs")).alias("tfidf"))
+    per_class = class_table.groupBy(MODEL).agg(
+        F.sort_array(F.collect_list(F.struct("rank", "label", "n_tokens", "v", "n_pairs"))).alias("classes"))
+    per_term = stats.groupBy(MODEL, "term").agg(
+        F.sum("df").alias("d_w"), F.map_from_entries(F.collect_list(F.struct("label", "tf"))).alias("tfs"))
+    d_w = F.coalesce("d_w", F.lit(0))
+
+    def class_weights(c: Column) -> Column:
+        tf = F.coalesce(F.try_element_at("tfs", c["label"]), F.lit(0))
+        return F.struct(c["label"].alias("label"), tf.alias("tf"),
+                        laplace_weight(tf, c["n_tokens"], c["v"]).alias("laplace"),
+                        tfidf_weight(tf, c["n_tokens"], d_w, c["n_pairs"]).alias("tfidf"))
+
+    weights = (vocab.join(F.broadcast(per_class), MODEL).join(per_term, [MODEL, "term"], "left")
+               .select(MODEL, "term", F.transform("classes", class_weights).alias("weights")))
     return BayesModel(vocab=vocab, stats=stats, classes=class_table, weights=weights)
 
 
+def weight_grid(model: BayesModel) -> DataFrame:
+    """(model, term, label, tf, laplace, tfidf): one row per class and vocabulary term."""
+    return model.weights.select(MODEL, "term", F.inline("weights"))
+
+
 def laplace_weight(tf: Column, n_tokens: Column, v: Column) -> Column:
     """log10((tf + 1) / (T_c + V)), add-one smoothing."""
     return F.log10((tf + 1).cast("double") / (n_tokens + v))
@@ -126,6 +134,7 @@ def score(query_terms: DataFrame, model: BayesModel, id_col: str = "doc_id") ->
     """
     terms = query_terms.select(MODEL, id_col, "term").distinct()
     sums = (terms.join(model.weights, [MODEL, "term"])
+            .select(MODEL, id_col, F.inline("weights"))
             .groupBy(MODEL, id_col, "label")
             .agg(F.sum("laplace").alias("laplace_sum"), F.sum("tfidf").alias("tfidf_sum")))
     prior = log10_or_neg_inf(F.col("prior"))

@@ -28,17 +28,17 @@ def cell_activity(frames: DataFrame, cells: DataFrame) -> DataFrame:
     Cells are (cell_id, dataset, coordinates) with [row, column] pairs from 0.
     Pairs that repeat, are incomplete or have no value in the frame do not count.
     """
-    frames = frames.dropDuplicates(["dataset", "t"])
-    pixels = cells.select("cell_id", "dataset", F.explode(F.array_distinct("coordinates")).alias("at")).select(
-        "cell_id", "dataset", F.get("at", F.lit(0)).alias("y"), F.get("at", F.lit(1)).alias("x"))
-    values = frames.select("dataset", "t", "height", "width", F.posexplode("pixels").alias("pos", "v")).where(
-        F.col("v").isNotNull() & (F.col("pos") < F.col("height") * F.col("width"))).select(
-        "dataset", "t", F.expr("pos div width").cast("int").alias("y"), (F.col("pos") % F.col("width")).alias("x"), "v")
-    means = values.join(checked_broadcast(pixels), ["dataset", "y", "x"]).groupBy("cell_id", "t").agg(
-        F.count(F.lit(1)).alias("n_pixels"), F.avg(F.col("v").cast("double")).alias("activity"))
-    return cells.select("cell_id", "dataset").join(frames.select("dataset", "t"), "dataset").join(
-        means, ["cell_id", "t"], "left").select(
-        "cell_id", "dataset", "t", F.coalesce("n_pixels", F.lit(0)).cast("long").alias("n_pixels"), "activity")
+    at = F.transform("coordinates", lambda p: F.struct(F.get(p, F.lit(0)).alias("y"), F.get(p, F.lit(1)).alias("x")))
+    marked = cells.select("cell_id", "dataset", F.array_distinct(at).alias("at"))
+    height, width = F.col("height"), F.col("width")
+    inside = F.filter("at", lambda p: p["y"].between(0, height - 1) & p["x"].between(0, width - 1))
+    values = F.filter(F.transform(inside, lambda p: F.get("pixels", p["y"] * width + p["x"])), lambda v: v.isNotNull())
+    total = F.aggregate("values", F.lit(0.0), lambda done, v: done + v.cast("double"))
+    # The frames stay whole: every cell reads its own positions of the pixel array.
+    traces = frames.dropDuplicates(["dataset", "t"]).join(checked_broadcast(marked), "dataset").select(
+        "cell_id", "dataset", "t", values.alias("values"))
+    return traces.select("cell_id", "dataset", "t", F.coalesce(F.size("values"), F.lit(0)).cast("long").alias("n_pixels"),
+                         F.try_divide(total, F.size("values")).alias("activity"))
 
 
 def frame_delivery(frames: DataFrame) -> DataFrame:

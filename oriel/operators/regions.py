@@ -75,27 +75,33 @@ def factorise_blocks(tiles: DataFrame, k: int, iterations: int = NMF_ITERATIONS)
 
 
 def connected_labels(mask: np.ndarray) -> list[np.ndarray]:
-    """8-connected groups of True cells, each as an (n, 2) array of (row, col)."""
-    seen = np.zeros_like(mask, dtype=bool)
-    groups = []
-    rows, cols = mask.shape
-    for r0, c0 in zip(*np.nonzero(mask)):
-        if seen[r0, c0]:
-            continue
-        stack = [(r0, c0)]
-        seen[r0, c0] = True
-        cells = []
-        while stack:
-            r, c = stack.pop()
-            cells.append((r, c))
-            for dr in (-1, 0, 1):
-                for dc in (-1, 0, 1):
-                    rr, cc = r + dr, c + dc
-                    if 0 <= rr < rows and 0 <= cc < cols and mask[rr, cc] and not seen[rr, cc]:
-                        seen[rr, cc] = True
-                        stack.append((rr, cc))
-        groups.append(np.array(sorted(cells), dtype=np.int32))
-    return groups
+    """8-connected groups of True cells, each as an (n, 2) array of (row, col), ordered by first cell.
+
+    Every run of cells in a row is united with the runs that it touches in the next row.
+    """
+    width = mask.shape[1] + 2  # a gap between rows, so that no run goes on in the next one
+    cells = np.flatnonzero(np.pad(mask, ((0, 0), (0, 2))))
+    if not len(cells):
+        return []
+    first = np.flatnonzero(np.diff(cells, prepend=-2) > 1)
+    lengths = np.diff(first, append=len(cells))
+    starts, ends = cells[first], cells[first] + lengths - 1
+    low, high = np.searchsorted(ends, starts + width - 1), np.searchsorted(starts, ends + width + 1, "right")
+    parent = list(range(len(starts)))
+
+    def root(i: int) -> int:
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+
+    for i, touched in enumerate(zip(low.tolist(), high.tolist())):
+        for j in range(*touched):
+            a, b = root(i), root(j)
+            parent[max(a, b)] = min(a, b)
+    group = np.repeat([root(i) for i in range(len(parent))], lengths)
+    order = np.argsort(group, kind="stable")
+    places = np.stack(np.divmod(cells[order], width), axis=1).astype(np.int32)
+    return np.split(places, np.flatnonzero(np.diff(group[order])) + 1)
 
 
 def components_to_regions(components: DataFrame, percentile: float = PERCENTILE, min_size: int = 1) -> DataFrame:

@@ -166,7 +166,7 @@ def term_doc_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def article_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full topic-by-term model table with both log weights."""
-    return build_model(spark, data_dir).model.weights.select("label", "term", "tf", "laplace", "tfidf")
+    return bayes.weight_grid(build_model(spark, data_dir).model).select("label", "term", "tf", "laplace", "tfidf")
 
 
 def article_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -217,17 +217,19 @@ def score_heldout_photos(spark: SparkSession, data_dir: str, model_path: str | N
         "image_id", "label", "predicted", "probabilities")
 
 
-def run_score_heldout_photos(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def run_score_heldout_photos(spark: SparkSession, data_dir: str, out_dir: str,
+                             schedule: cnn.Schedule = cnn.Schedule()) -> None:
     """The full job: write the model, the scored photos and those set aside as broken."""
-    write_table(score_heldout_photos(spark, data_dir, f"{out_dir}/model"), f"{out_dir}/scored")
+    write_table(score_heldout_photos(spark, data_dir, f"{out_dir}/model", schedule), f"{out_dir}/scored")
     heldout = Tables(spark, data_dir).heldout_photos.withColumn("split", F.lit("heldout"))
     write_table(invalid_photos(heldout), f"{out_dir}/quarantine")
 
 
-def run_classify_photos(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+def run_classify_photos(spark: SparkSession, data_dir: str, out_dir: str,
+                        schedule: cnn.Schedule = cnn.Schedule()) -> None:
     """The full job: train with snapshots, then write 'image_id label' lines in manifest order."""
     from oriel.sources.sinks import write_prediction_lines
-    preds = classify_photos(spark, data_dir, f"{out_dir}/snapshots")
+    preds = classify_photos(spark, data_dir, f"{out_dir}/snapshots", schedule)
     write_prediction_lines(preds, ["line_no"], ["image_id", "label"], f"{out_dir}/predictions")
 
 

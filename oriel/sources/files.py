@@ -68,22 +68,29 @@ def read_word_list(spark: SparkSession, path: str, lower: bool = False) -> DataF
 
 
 def _sample_id(file_col: str = "file", suffix: str = ".asm") -> F.Column:
-    name = F.substring_index(F.col(file_col), "/", -1)
+    # Spark encodes file names as in a URL, but leaves a plus sign as it is.
+    name = F.url_decode(F.replace(F.substring_index(F.col(file_col), "/", -1), F.lit("+"), F.lit("%2B")))
     return F.regexp_replace(name, "\\" + suffix + "$", "")
 
 
 def read_listings(spark: SparkSession, manifest: DataFrame, root: str, suffix: str = ".asm") -> DataFrame:
     """(sample_id, line_no, line): lines of ``<root>/<sample_id><suffix>`` for every manifest sample.
 
-    The folder is read in one scan; the id comes from the file name, line
-    numbers start at 0 in each file, and files of samples outside the
-    manifest are dropped by a semi join.
+    The id comes from the file name and line numbers start at 0 in each file.
+    Files that the manifest does not name are left out of the scan and never opened.
     """
-    lines = spark.read.option("pathGlobFilter", f"*{suffix}").text(root)
-    numbered = number_lines(lines, per_file=True)
-    ids = manifest.select("sample_id").distinct()
-    return (numbered.select(_sample_id("file", suffix).alias("sample_id"), "line_no", "line")
-            .join(checked_broadcast(ids), "sample_id", "left_semi"))
+    files = spark.read.option("pathGlobFilter", f"*{suffix}").text(root)
+    named = _listing_files(spark, files, suffix).join(manifest.select("sample_id"), "sample_id", "left_semi")
+    # A part of the file names that the scan itself keeps on the driver.
+    names = [r.name for r in named.collect()]
+    return number_lines(files.where(F.col("_metadata.file_name").isin(names)), per_file=True).select(
+        _sample_id("file", suffix).alias("sample_id"), "line_no", "line")
+
+
+def _listing_files(spark: SparkSession, files: DataFrame, suffix: str) -> DataFrame:
+    """(name, sample_id) of the files of a scan, from its file index; no file is read."""
+    return spark.createDataFrame([(path.rsplit("/", 1)[-1],) for path in files.inputFiles()], "name string").select(
+        "name", _sample_id("name", suffix).alias("sample_id"))
 
 
 def missing_listings(spark: SparkSession, manifest: DataFrame, root: str, suffix: str = ".asm") -> DataFrame:
@@ -93,10 +100,8 @@ def missing_listings(spark: SparkSession, manifest: DataFrame, root: str, suffix
     keeps on the driver to plan any file scan (scans skip empty files, so
     they cannot tell an empty listing from a missing one); no file is read.
     """
-    names = spark.read.option("pathGlobFilter", f"*{suffix}").text(root).inputFiles()
-    listed = spark.createDataFrame([(n,) for n in names], "path string").select(
-        _sample_id("path", suffix).alias("sample_id"))
-    return manifest.join(listed, "sample_id", "left_anti")
+    files = spark.read.option("pathGlobFilter", f"*{suffix}").text(root)
+    return manifest.join(_listing_files(spark, files, suffix), "sample_id", "left_anti")
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:

@@ -65,6 +65,16 @@ def test_listings_folder_by_manifest(spark, tmp_path):
     assert [r.sample_id for r in R.missing_listings(spark, manifest, str(root)).collect()] == ["s3"]
 
 
+def test_listings_outside_the_manifest_are_not_opened(spark, tmp_path):
+    for name in ("s 1%+", "s2", "extra"):
+        _write(tmp_path / f"{name}.asm", f".text:1 {name}\n")
+    manifest = spark.createDataFrame([("s2", "test", None), ("s 1%+", "train", 1)], SCHEMAS["malware_samples"])
+    lines = R.read_listings(spark, manifest, str(tmp_path))
+    (tmp_path / "extra.asm").unlink()  # opening it would fail from here on
+    assert {(r.sample_id, r.line) for r in lines.collect()} == {("s 1%+", ".text:1 s 1%+"), ("s2", ".text:1 s2")}
+    assert R.read_listings(spark, manifest.limit(0), str(tmp_path)).count() == 0
+
+
 def test_typed_csv_by_column_name(spark, tmp_path):
     path = _write(tmp_path / "people.csv",
                   "char_38,people_id,date,char_10,group_1\n"

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from oriel.operators import listings as L
 from oriel.plans import listings as P
-from oriel.operators.models import fit_forest, sparse_vector
+from oriel.operators.models import fit_forest, predict, sparse_vector
 from oriel.session import materialise
 from oriel.sources.sinks import write_libsvm
 from oriel.sources.tables import Tables
@@ -198,3 +199,12 @@ def test_libsvm_lines_and_one_pass_over_the_listings(spark, tiny):
     assert lines == {"s1": ("train", "3 2:2 3:1 4:2 5:1 200:2 201:4"), "s2": ("test", "0")}
     plan = P.build_listing_features(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Relation" in part and ",line#" in part for part in plan.splitlines()) == 1
+
+
+def test_family_job_writes_its_forest_and_one_line_per_test_sample(spark, sf001, tmp_path):
+    out = str(tmp_path / "families")
+    P.run_classify_listings(spark, sf001, out)
+    lines = [tuple(r.value.split(" ")) for r in spark.read.text(f"{out}/predictions").collect()]
+    test = P._listing_vectors(spark, sf001).where("split = 'test'")
+    again = predict(RandomForestClassificationModel.load(f"{out}/model"), test).collect()
+    assert lines == sorted((r.sample_id, str(r.prediction)) for r in again) and lines

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from oriel.functions import images
 from oriel.operators.frames import kept_frames, tile_frames
-from oriel.operators.regions import (components_to_regions, factorise_blocks, match_cells, merged_regions,
+from oriel.operators.regions import (components_to_regions, connected_labels, factorise_blocks, match_cells, merged_regions,
                                      region_overlaps)
 from oriel.plans import movies as M
 
@@ -159,3 +161,42 @@ def test_found_regions_cover_marked_cells(spark, sf001):
     for r in M.score_movie_regions(spark, sf001).collect():
         assert r.n_matched <= min(r.n_found, r.n_marked)
         assert r.n_marked < 10 or 2 * r.recall * r.precision / (r.recall + r.precision) >= 0.3
+
+
+def flooded(mask: np.ndarray) -> list[list[tuple[int, int]]]:
+    """The 8-connected groups of a mask, by flooding from each cell that no group holds yet."""
+    left, groups = set(zip(*(axis.tolist() for axis in np.nonzero(mask)))), []
+    for start in sorted(left):
+        if start not in left:
+            continue
+        left.remove(start)
+        group, stack = [], [start]
+        while stack:
+            y, x = stack.pop()
+            group.append((y, x))
+            near = {(y + dy, x + dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)} & left
+            left -= near
+            stack += near
+        groups.append(sorted(group))
+    return groups
+
+
+@pytest.mark.parametrize("share", [0.0, 0.1, 0.35, 0.5, 0.8, 1.0])
+def test_connected_cells_equal_a_flood_fill(share):
+    rng = np.random.default_rng(5)
+    for shape in [(1, 1), (1, 9), (9, 1), (7, 12), (40, 33)]:
+        mask = rng.random(shape) < share
+        assert [[tuple(c) for c in g.tolist()] for g in connected_labels(mask)] == flooded(mask)
+
+
+def test_cell_traces_keep_frames_whole(spark, sf001):
+    plan = M.cell_activity_traces(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan
+
+
+def test_region_job_writes_one_json_object_per_movie(spark, sf001, tmp_path):
+    out = tmp_path / "regions"
+    M.run_find_movie_regions(spark, sf001, str(out))
+    written = [json.loads(line) for part in out.glob("part-*") for line in part.read_text().splitlines()]
+    want = [r.asDict(recursive=True) for r in M.find_movie_regions(spark, sf001).collect()]
+    assert sorted(written, key=lambda m: m["dataset"]) == sorted(want, key=lambda m: m["dataset"]) and want
