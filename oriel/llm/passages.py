@@ -31,6 +31,8 @@ MAX_GAP = 64
 BLOCK = 64
 GROWTH = 4
 END_DROP = 6
+# Words that are compared at once where two texts agree.
+STRIDE = 16
 
 PLACE = "struct<doc_id: long, pos: int>"
 CHAIN = "doc_id long, source_id long, places array<int>, source_places array<int>"
@@ -127,8 +129,24 @@ def chains(places: list[int], others: list[int]) -> list[tuple[list[int], list[i
     return found
 
 
+def _shared(a: list[str], b: list[str], i: int = 0, j: int = 0) -> int:
+    """How many words agree in a row from a[i] and b[j] on."""
+    start, end = i, i + min(len(a) - i, len(b) - j)
+    while i + STRIDE <= end and a[i:i + STRIDE] == b[j:j + STRIDE]:
+        i, j = i + STRIDE, j + STRIDE
+    while i < end and a[i] == b[j]:
+        i, j = i + 1, j + 1
+    return i - start
+
+
 def _edits(a: list[str], b: list[str]) -> int:
-    """Edit distance between two short runs of words."""
+    """Edit distance between two short runs of words; what they share at either end costs nothing."""
+    head = _shared(a, b)
+    a, b = a[head:], b[head:]
+    tail = _shared(a[::-1], b[::-1])
+    a, b = a[:len(a) - tail], b[:len(b) - tail]
+    if not a or not b:
+        return len(a) + len(b)
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         last, row[0] = row[0], i
@@ -137,29 +155,26 @@ def _edits(a: list[str], b: list[str]) -> int:
     return row[-1]
 
 
-def _extend(a: list[str], i: int, b: list[str], j: int, step: int) -> tuple[int, int, int]:
-    """(words of a, words of b, edits) by which an alignment grows from i and j.
+def _extend(a: list[str], b: list[str]) -> tuple[int, int, int]:
+    """(words of a, words of b, edits) by which an alignment grows from the start of both.
 
     It ends where edits outweigh the words that agree. A word that only one side
     has is skipped when the two words after it agree again.
     """
-
-    def agree(x: int, y: int) -> bool:
-        return 0 <= x < len(a) and 0 <= y < len(b) and a[x] == b[y]
-
-    start_i, start_j, score, edits, best = i, j, 0, 0, (0, 0, 0, 0)
-    while 0 <= i < len(a) and 0 <= j < len(b) and score > best[0] - END_DROP:
-        if a[i] == b[j]:
-            score += 1
+    i, j, score, edits, best = 0, 0, 0, 0, (0, 0, 0, 0)
+    while i < len(a) and j < len(b) and score > best[0] - END_DROP:
+        if same := _shared(a, b, i, j):
+            i, j, score = i + same, j + same, score + same
         else:
             score, edits = score - 2, edits + 1
-            if agree(i + step, j) and agree(i + 2 * step, j + step):
-                j -= step
-            elif agree(i, j + step) and agree(i + step, j + 2 * step):
-                i -= step
-        i, j = i + step, j + step
+            if j + 1 < len(b) and a[i + 1:i + 3] == b[j:j + 2]:
+                i += 1
+            elif i + 1 < len(a) and a[i:i + 2] == b[j + 1:j + 3]:
+                j += 1
+            else:
+                i, j = i + 1, j + 1
         if score > best[0]:
-            best = (score, abs(i - start_i), abs(j - start_j), edits)
+            best = (score, i, j, edits)
     return best[1:]
 
 
@@ -170,8 +185,8 @@ def align(a: list[str], b: list[str], places: list[int], others: list[int]) -> t
         left, right = a[x + SEED_WORDS:next_x], b[y + SEED_WORDS:next_y]
         overlap = max(0, x + SEED_WORDS - next_x, y + SEED_WORDS - next_y)
         edits += abs((next_x - x) - (next_y - y)) if overlap else 0 if left == right else _edits(left, right)
-    head, other_head, wrong = _extend(a, places[0] - 1, b, others[0] - 1, -1)
-    tail, other_tail, more = _extend(a, places[-1] + SEED_WORDS, b, others[-1] + SEED_WORDS, 1)
+    head, other_head, wrong = _extend(a[:places[0]][::-1], b[:others[0]][::-1])
+    tail, other_tail, more = _extend(a[places[-1] + SEED_WORDS:], b[others[-1] + SEED_WORDS:])
     start, end = places[0] - head, places[-1] + SEED_WORDS + tail
     other_start, other_end = others[0] - other_head, others[-1] + SEED_WORDS + other_tail
     length = max(end - start, other_end - other_start)
