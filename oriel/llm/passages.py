@@ -259,7 +259,7 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, min_identity:
                 [pa.array(np.concatenate([h for h, _ in found])), pa.array(np.repeat(rows.column(0).to_numpy(), counts)),
                  pa.array(np.concatenate([p for _, p in found]))], ["seed", "doc_id", "pos"])
 
-    planted = texts.mapInArrow(seed_rows, "seed long, doc_id long, pos int")
+    planted = materialise(texts.mapInArrow(seed_rows, "seed long, doc_id long, pos int"), "seeds")
     # Written once, so that the join can split the seeds of a passage that very many documents hold.
     firsts = materialise(planted.groupBy("seed").agg(
         F.min(F.struct("doc_id", "pos")).alias("first"), F.max("doc_id").alias("last")).where(
