@@ -62,6 +62,15 @@ def _lines(docs: DataFrame) -> DataFrame:
         {"h1": F.xxhash64("line"), "h2": F.xxhash64(F.lit(7), "line")})
 
 
+def _large(rows: DataFrame) -> DataFrame:
+    """The right side of a join, never sent whole to every executor.
+
+    Tables of keys and places take many times the room of their files in
+    memory, so their size on disk makes them look small enough for that.
+    """
+    return rows.hint("merge")
+
+
 def _partner(edited: Column, whole: Column) -> Column:
     """What a variant meets under its key: others that left the same character open, or a whole line and its variants."""
     return F.when(F.col("kind") == SHORTENED, whole).otherwise(edited)
@@ -86,17 +95,17 @@ def _settle(variants: DataFrame) -> DataFrame:
 
     lines = materialise(variants.select("first", F.lit(None).cast("boolean").alias("stays")).distinct(), "line-states")
     while lines.where(is_open).limit(1).count():
-        marked = variants.join(lines.where("stays IS NULL OR stays"), "first")
+        marked = variants.join(_large(lines.where("stays IS NULL OR stays")), "first")
         met = marked.groupBy("key").agg(
             _lowest(stays, edited).alias("kept_edited"), _lowest(stays, whole).alias("kept_whole"),
             _lowest(is_open, edited).alias("open_edited"), _lowest(is_open, whole).alias("open_whole"))
-        seen = marked.where(is_open).join(met, "key").groupBy("first").agg(earliest("kept"), earliest("open"))
+        seen = marked.where(is_open).join(_large(met), "key").groupBy("first").agg(earliest("kept"), earliest("open"))
         verdict = F.when(F.col("kept").isNotNull(), False).when(F.col("open").isNull(), True)
         settled = seen.select("first", verdict.alias("now"))
-        lines = materialise(lines.join(settled, "first", "left").select("first", F.coalesce("stays", "now").alias("stays")), "line-states")
-    kept = variants.join(lines.where("stays"), "first").groupBy("key").agg(
+        lines = materialise(lines.join(_large(settled), "first", "left").select("first", F.coalesce("stays", "now").alias("stays")), "line-states")
+    kept = variants.join(_large(lines.where("stays")), "first").groupBy("key").agg(
         _lowest(F.lit(True), edited).alias("kept_edited"), _lowest(F.lit(True), whole).alias("kept_whole"))
-    return variants.join(lines.where("NOT stays"), "first").join(kept, "key").groupBy("first").agg(
+    return variants.join(_large(lines.where("NOT stays")), "first").join(_large(kept), "key").groupBy("first").agg(
         earliest("kept")).select("first", F.col("kept").alias("partner"))
 
 
@@ -120,9 +129,9 @@ def repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     # Only lines that share a half with another one can have a neighbour.
     filed = known.select("h1", "h2", "first", F.explode("halves").alias("half"))
     shared = filed.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("half")
-    likely = filed.join(shared, "half").select("h1", "h2", "first").distinct()
+    likely = filed.join(_large(shared), "half").select("h1", "h2", "first").distinct()
     texts = materialise(
-        lines.join(likely, ["h1", "h2"]).where(at == F.col("first")).select("first", "line").dropDuplicates(["first"]),
+        lines.join(_large(likely), ["h1", "h2"]).where(at == F.col("first")).select("first", "line").dropDuplicates(["first"]),
         "likely-lines")
 
     def run(batches):
@@ -138,14 +147,14 @@ def repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     variants = texts.select("first", "line").mapInArrow(_merged(run), f"key long, kind byte, first {place}")
     # Written once: only variants of two lines or more are looked at again.
     meetings = variants.groupBy("key").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("key")
-    nearest = _settle(materialise(variants.join(meetings, "key"), "near-variants"))
-    checked = nearest.join(texts, "first").join(
-        texts.select(F.col("first").alias("partner"), F.col("line").alias("other")), "partner").where(
+    nearest = _settle(materialise(variants.join(_large(meetings), "key"), "near-variants"))
+    checked = nearest.join(_large(texts), "first").join(
+        _large(texts.select(F.col("first").alias("partner"), F.col("line").alias("other"))), "partner").where(
         F.levenshtein("line", "other", 1) == 1).select("first", "partner")
 
-    verdicts = known.join(checked, "first", "left").where("copies > 1 OR partner IS NOT NULL").select(
+    verdicts = known.join(_large(checked), "first", "left").where("copies > 1 OR partner IS NOT NULL").select(
         "h1", "h2", F.coalesce("partner", "first").alias("keep"), F.when(F.col("partner").isNull(), 0).otherwise(1).alias("edits"))
-    return lines.select("doc_id", "line_no", "h1", "h2").join(verdicts, ["h1", "h2"]).where(at != F.col("keep")).select(
+    return lines.select("doc_id", "line_no", "h1", "h2").join(_large(verdicts), ["h1", "h2"]).where(at != F.col("keep")).select(
         "doc_id", "line_no", F.col("keep.doc_id").alias("keep_doc_id"), F.col("keep.line_no").alias("keep_line_no"), "edits")
 
 
@@ -169,7 +178,7 @@ def _merged(run):
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
     """``docs`` with those lines taken out of their texts; all rows and columns stay."""
     gone = repeated_lines(docs, min_chars).groupBy("doc_id").agg(F.collect_set("line_no").alias("gone"))
-    joined = docs.join(gone, docs["doc_id"].eqNullSafe(gone["doc_id"]), "left")
+    joined = docs.join(_large(gone), docs["doc_id"].eqNullSafe(gone["doc_id"]), "left")
     kept = F.filter(F.split(docs["text"], "\n"), lambda line, i: ~F.array_contains(gone["gone"], i))
     text = F.when(gone["gone"].isNull(), docs["text"]).otherwise(F.array_join(kept, "\n"))
     return joined.select(*[text.alias(c) if c == "text" else docs[f"`{c}`"] for c in docs.columns])

@@ -54,3 +54,10 @@ def test_chains_of_edits_keep_every_other_line(spark):
 
 def test_empty_table(no_docs):
     assert repeated_lines(no_docs).count() == 0
+
+
+def test_no_join_sends_a_table_of_lines_to_every_executor(spark, odd_docs, capsys):
+    for rows in (repeated_lines(odd_docs), drop_repeated_lines(odd_docs)):
+        rows.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
