@@ -14,6 +14,8 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 # with one character deleted, or the line itself.
 OPEN, SHORTENED, WHOLE = 0, 1, 2
 VARIANT_ROWS = 200_000
+# Rows of a few numbers each that may be sent to every executor.
+SENT_ROWS = 500_000
 
 
 def _mix(values: np.ndarray, salt: int) -> np.ndarray:
@@ -71,6 +73,11 @@ def _large(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _among(rows: DataFrame, chosen: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined with a written table of numbers, which spares ``rows`` a shuffle if it is small by its count."""
+    return rows.join(F.broadcast(chosen) if chosen.count() <= SENT_ROWS else _large(chosen), keys)
+
+
 def _partner(edited: Column, whole: Column) -> Column:
     """What a variant meets under its key: others that left the same character open, or a whole line and its variants."""
     return F.when(F.col("kind") == SHORTENED, whole).otherwise(edited)
@@ -128,10 +135,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = 0) -> DataFrame:
 
     # Only lines that share a half with another one can have a neighbour.
     filed = known.select("h1", "h2", "first", F.explode("halves").alias("half"))
-    shared = filed.groupBy("half").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low < high").select("half")
-    likely = filed.join(_large(shared), "half").select("h1", "h2", "first").distinct()
+    shared = materialise(filed.groupBy("half").agg(F.count(F.lit(1)).alias("held")).where("held > 1").select("half"), "shared-halves")
+    likely = materialise(_among(filed, shared, ["half"]).select("h1", "h2", "first").distinct(), "likely-places")
     texts = materialise(
-        lines.join(_large(likely), ["h1", "h2"]).where(at == F.col("first")).select("first", "line").dropDuplicates(["first"]),
+        _among(lines, likely, ["h1", "h2"]).where(at == F.col("first")).select("first", "line").dropDuplicates(["first"]),
         "likely-lines")
 
     def run(batches):

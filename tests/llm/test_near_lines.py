@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from oriel.llm import near_lines
 from oriel.llm.near_lines import drop_repeated_lines, repeated_lines
 from tests.llm.conftest import invented_text
 
@@ -52,6 +53,23 @@ def test_chains_of_edits_keep_every_other_line(spark):
     assert {r.doc_id: r.keep_doc_id for r in repeated_lines(docs).collect()} == {1: 0, 3: 2}
 
 
+@pytest.mark.parametrize(("sent", "join"), [(500_000, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_texts_are_shuffled_only_to_find_many_similar_lines(spark, monkeypatch, capsys, sent, join):
+    monkeypatch.setattr(near_lines, "SENT_ROWS", sent, raising=False)
+    plans, write = {}, near_lines.materialise
+
+    def noted(rows, name):
+        rows.explain()
+        plans[name] = capsys.readouterr().out
+        return write(rows, name)
+
+    monkeypatch.setattr(near_lines, "materialise", noted)
+    texts = ["walk down the long road", "walk down the long rood", "walk down the long way", "alk down the long road"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.keep_doc_id for r in repeated_lines(docs).collect()} == {1: 0, 3: 0}
+    assert [kind for kind in ("BroadcastHashJoin", "SortMergeJoin") if kind in plans["likely-lines"]] == [join]
+
+
 def test_empty_table(no_docs):
     assert repeated_lines(no_docs).count() == 0
 
