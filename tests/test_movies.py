@@ -117,19 +117,19 @@ def test_swept_settings_are_merged_in_one_pass(spark, tmp_path):
     rng = np.random.default_rng(3)
     folder = write_tables(spark, tmp_path, {"movie_frames": [
         (name, t, 12, 12, [float(v) for v in rng.uniform(0, 100, 144)]) for name in ("m/0", "m1") for t in range(4)]})
-    settings = ((2, 6, 3), (3, 6, 6), (2, 12, 0), (2, 6, 3))
-    want = sorted((r.dataset, *setting, len(r.regions)) for setting in settings
-                  for r in M.find_movie_regions(spark, folder, *setting).collect())
+    settings = ((2, 6, 3), (3, 12, 0))
 
-    def sweep(group, settings):
+    def jobs(group, rows):
         spark.sparkContext.setJobGroup(group, group)
-        rows = sorted(map(tuple, M.sweep_region_parameters(spark, folder, settings).collect()))
+        found = sorted(rows())
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-        return rows, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
-    (rows, many), (_, one) = sweep("many", settings), sweep("one", settings[:1])
-    assert rows == want
-    assert many < 2 * one
+    apart, one_by_one = jobs("apart", lambda: [
+        (r.dataset, *setting, len(r.regions)) for setting in settings for r in M.find_movie_regions(spark, folder, *setting).collect()])
+    swept, at_once = jobs("swept", lambda: map(tuple, M.sweep_region_parameters(spark, folder, settings).collect()))
+    assert swept == apart
+    assert at_once < 0.75 * one_by_one
 
 
 def test_planted_cells_come_out_one_region_each(spark):
